@@ -57,6 +57,7 @@ class ReportSettings:
     brand_id: str = "brand-a"
     currency_code: str = "XXX"
     partition_id: str = "1"
+    country_code: str = "XX"
     generated_at: dt.datetime = field(
         default_factory=lambda: dt.datetime(2024, 1, 16, 5, 0, tzinfo=dt.timezone.utc)
     )

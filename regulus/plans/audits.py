@@ -173,6 +173,9 @@ def spelling_variants(values: dict[str, DataFrame]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("source", F.lit(name))
         )
+    from regulus.session import ship_package
+
+    ship_package(frames[0].sparkSession)
     raw = _union(frames).withColumn("normal_form", spelling_normal_form(F.col("raw_value")))
     shared = raw.groupBy("source", "normal_form").agg(F.count(F.lit(1)).alias("_spellings"))
     return (

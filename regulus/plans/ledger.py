@@ -170,7 +170,9 @@ def player_balances_as_of(
     return balances_as_of(read_table(spark, source, "cashier"), as_date(as_of))
 
 
-def balance_series(cashier: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+def balance_series(
+    cashier: DataFrame, first: dt.date, last: dt.date, with_activity: bool = False
+) -> DataFrame:
     """Opening and closing balance and movements for every pair and day of a range.
 
     The ledger is reduced once to a base balance per pair (rows before the
@@ -188,6 +190,7 @@ def balance_series(cashier: DataFrame, first: dt.date, last: dt.date) -> DataFra
         F.col("_base"),
         F.lit(0).cast("decimal(18,2)").alias("_dep"),
         F.lit(0).cast("decimal(18,2)").alias("_wd"),
+        F.lit(0).alias("_n"),
     )
     moves = cashier.where(d.between(F.lit(first), F.lit(last))).select(
         *PAIR,
@@ -195,14 +198,19 @@ def balance_series(cashier: DataFrame, first: dt.date, last: dt.date) -> DataFra
         F.lit(0).cast("decimal(18,2)").alias("_base"),
         zero_if_null("deposit_amt").alias("_dep"),
         zero_if_null("withdrawal_amt").alias("_wd"),
+        F.lit(1).alias("_n"),
     )
     daily = grid.unionByName(moves).groupBy(*PAIR, "balance_date").agg(
-        F.sum("_base").alias("_base"), F.sum("_dep").alias("_dep"), F.sum("_wd").alias("_wd")
+        F.sum("_base").alias("_base"),
+        F.sum("_dep").alias("_dep"),
+        F.sum("_wd").alias("_wd"),
+        F.sum("_n").alias("_n"),
     )
     w = Window.partitionBy(*PAIR).orderBy("balance_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     closing = F.col("_base") + F.sum(F.col("_dep") - F.col("_wd")).over(w)
+    extra = [(F.col("_n") > 0).alias("active")] if with_activity else []
     return daily.select(
         *PAIR,
         "balance_date",
@@ -210,6 +218,31 @@ def balance_series(cashier: DataFrame, first: dt.date, last: dt.date) -> DataFra
         closing.cast(BALANCE).alias("closing_balance"),
         F.col("_dep").cast(MONEY_SUM).alias("deposit_amt"),
         F.col("_wd").cast(MONEY_SUM).alias("withdrawal_amt"),
+        *extra,
+    )
+
+
+def activity_between(
+    cashier: DataFrame, player_dim: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """The activity report for every day of a range, with ``report_date``."""
+    if first == last:
+        return player_activity(cashier, player_dim, first).withColumn("report_date", F.lit(first))
+    series = balance_series(cashier, first, last, with_activity=True)
+    players = player_dim.select("profile_id", "registration_date")
+    joined = series.join(players, "profile_id", "left")
+    return joined.select(
+        F.col("balance_date").alias("report_date"),
+        "profile_id",
+        "payment_method",
+        "registration_date",
+        "opening_balance",
+        "closing_balance",
+        "deposit_amt",
+        "withdrawal_amt",
+        F.when(F.col("active"), F.col("balance_date"))
+        .otherwise(calendar_day("registration_date"))
+        .alias("activity_date"),
     )
 
 

@@ -43,6 +43,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
 
 
@@ -51,3 +52,58 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
     for key, value in {**recommended_conf(shuffle_partitions), **extra}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+class session_conf:
+    """Set a runtime SQL setting for the actions run inside the block, then restore it."""
+
+    def __init__(self, spark: SparkSession, key: str, value: str):
+        self.spark, self.key, self.value = spark, key, value
+
+    def __enter__(self):
+        self.before = self.spark.conf.get(self.key, None)
+        self.spark.conf.set(self.key, self.value)
+        return self
+
+    def __exit__(self, *exc):
+        if self.before is None:
+            self.spark.conf.unset(self.key)
+        else:
+            self.spark.conf.set(self.key, self.before)
+        return False
+
+
+# Rows per Arrow batch for steps that move whole part files (up to the part cap each).
+FILE_BATCH_ROWS = "4"
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``regulus`` package importable in Python workers (like ``--py-files``).
+
+    Steps that run Python on executors (pandas UDFs, ``mapInPandas``)
+    reference functions of this package. When the package is not installed
+    on the cluster, it is zipped once per application into the shared
+    folder and added to the context.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_folder(spark)}/regulus/packages/{app}/regulus.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" not in local:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(local)
+    _SHIPPED.add(app)
