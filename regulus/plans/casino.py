@@ -44,12 +44,16 @@ _SUMS = (
 )
 
 
-def summarize_casino(rows: DataFrame) -> DataFrame:
-    """Per (summary_date, game_name) totals of already-filtered casino rows."""
-    per_player = rows.groupBy("summary_date", "game_name", "profile_id").agg(
+def casino_player_totals(rows: DataFrame) -> DataFrame:
+    """Per (summary_date, game_name, profile_id): a free-play flag and the six sums."""
+    return rows.groupBy("summary_date", "game_name", "profile_id").agg(
         F.max(F.col("free_bet_qty") > 0).alias("_free"),
         *[F.sum(src).alias(name) for name, src in _SUMS],
     )
+
+
+def casino_game_totals(per_player: DataFrame) -> DataFrame:
+    """Per (summary_date, game_name) report row from player-level totals."""
     out = per_player.groupBy("summary_date", "game_name").agg(
         F.count("profile_id").alias("player_cnt"),
         F.count(F.when(F.col("_free") & F.col("profile_id").isNotNull(), True)).alias(
@@ -67,6 +71,11 @@ def summarize_casino(rows: DataFrame) -> DataFrame:
     )
 
 
+def summarize_casino(rows: DataFrame) -> DataFrame:
+    """Per (summary_date, game_name) totals of already-filtered casino rows."""
+    return casino_game_totals(casino_player_totals(rows))
+
+
 def casino_summary_between(casino_kpi: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Casino summary rows for every day from ``first`` to ``last`` and game present that day."""
     rows = casino_kpi.where(F.col("summary_date").between(F.lit(first), F.lit(last)))

@@ -42,6 +42,24 @@ SUMMARY_COLUMNS = (
 )
 
 
+def kpi_player_totals(rows: DataFrame) -> DataFrame:
+    """Per (summary_date, profile_id): the eleven KPI sums (summary_date already a date)."""
+    return rows.groupBy("summary_date", "profile_id").agg(*[F.sum(src).alias(name) for name, src in _SUMS])
+
+
+def kpi_day_totals(per_player: DataFrame) -> DataFrame:
+    """Per summary_date: distinct players and the eleven sums, from player-level totals."""
+    out = per_player.groupBy("summary_date").agg(
+        F.count("profile_id").alias("player_cnt"), *[F.sum(name).alias(name) for name, _ in _SUMS]
+    )
+    return out.select(
+        "summary_date",
+        "player_cnt",
+        F.col("bets_placed_cnt").cast("bigint").alias("bets_placed_cnt"),
+        *[F.col(name).cast(MONEY_SUM).alias(name) for name, _ in _SUMS[1:]],
+    )
+
+
 def kpi_daily_totals(sportsbook_kpi: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Per calendar day of summary_date: distinct players and the eleven sums."""
     rows = sportsbook_kpi.where(between_days("summary_date", first, last)).withColumn(
