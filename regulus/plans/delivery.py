@@ -178,7 +178,7 @@ def write_report_table(spark: SparkSession, store: DeliveryStore, job: Job, tabl
     columns = [c for c in table.columns if c != "report_date"]
     ordered = table.select(*columns, "report_date")
     (
-        ordered.repartition("report_date")
+        ordered.hint("rebalance", "report_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_date")
@@ -363,7 +363,8 @@ def deliver(
     store = store or default_store(spark, source, "delivery")
     chosen = [JOBS[name] for name in (jobs or JOB_ORDER)]
     run_key = run_id or f"{first:%Y%m%d}-{last:%Y%m%d}-{settings.generated_at:%Y%m%dT%H%M%S}"
-    serials = planned_serials(spark, store, chosen, day_range(first, last), run_key)
+    # Serials are planned for all four jobs, so a run resumed with other jobs keeps them.
+    serials = planned_serials(spark, store, [JOBS[j] for j in JOB_ORDER], day_range(first, last), run_key)
     out = {job.name: deliver_job(spark, source, job, first, last, settings, store, serials, run_key) for job in chosen}
     manifest = reduce(lambda a, b: a.unionByName(b), [d.manifest for d in out.values()])
     manifest.write.mode("overwrite").parquet(f"{store.tables}/delivery_manifest/run={run_key}")
