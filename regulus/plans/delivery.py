@@ -21,6 +21,7 @@ backfill of a month is a single set of Spark jobs rather than thirty runs:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -313,8 +314,7 @@ def deliver_job(
     written = write_files(rendered.select("path", "content"))
     meta = rendered.drop("content").join(written, "path")
     parts_path = f"{store.tables}/parts/run={run_key}/job={job.name}"
-    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", FILE_BATCH_ROWS):
-        meta.write.mode("overwrite").parquet(parts_path)
+    meta.write.mode("overwrite").parquet(parts_path)
     parts = spark.read.parquet(parts_path).withColumn("job", F.lit(job.name))
 
     packages = package_rows(job, parts)
@@ -365,7 +365,14 @@ def deliver(
     run_key = run_id or f"{first:%Y%m%d}-{last:%Y%m%d}-{settings.generated_at:%Y%m%dT%H%M%S}"
     # Serials are planned for all four jobs, so a run resumed with other jobs keeps them.
     serials = planned_serials(spark, store, [JOBS[j] for j in JOB_ORDER], day_range(first, last), run_key)
-    out = {job.name: deliver_job(spark, source, job, first, last, settings, store, serials, run_key) for job in chosen}
+    # The jobs are independent: submit them from threads so their Spark jobs run side by side.
+    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", FILE_BATCH_ROWS):
+        with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+            futures = {
+                job.name: pool.submit(deliver_job, spark, source, job, first, last, settings, store, serials, run_key)
+                for job in chosen
+            }
+            out = {name: future.result() for name, future in futures.items()}
     manifest = reduce(lambda a, b: a.unionByName(b), [d.manifest for d in out.values()])
     manifest.write.mode("overwrite").parquet(f"{store.tables}/delivery_manifest/run={run_key}")
     return out

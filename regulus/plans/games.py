@@ -13,8 +13,8 @@ from regulus.schemas import MONEY_SUM
 from regulus.sources.tables import read_table
 
 # Relative standard deviation of the HyperLogLog++ sketches: two standard
-# deviations stay inside a 5% error bound.
-APPROX_RSD = 0.02
+# deviations (1 in 20 estimates) stay well inside a 5% error bound.
+APPROX_RSD = 0.01
 # Accuracy of the quantile sketch; the rank error is about 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 

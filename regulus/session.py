@@ -20,6 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, also registered with the context."""
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        # A local-mode session has one machine, so a folder of its own is shared by all tasks.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="regulus-")
     if not folder:
         raise NoSharedFolder("set spark.checkpoint.dir to a folder on shared storage")
     if sc.getCheckpointDir() is None:
@@ -41,6 +46,8 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+        "spark.scheduler.mode": "FAIR",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
