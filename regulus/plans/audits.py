@@ -196,3 +196,42 @@ def text_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
             ),
         }
     )
+
+
+def normalized_game_summary_between(casino_kpi: DataFrame, first, last) -> DataFrame:
+    """Casino totals per day and normal form of the game name, with the spellings merged.
+
+    The normaliser runs once per distinct raw name; the name table is then
+    joined back to the rows on the raw name (null names stay a group of
+    their own), and the usual two-step summary runs on the normal form.
+    """
+    from regulus.functions.text import spelling_normal_form
+    from regulus.plans.casino import casino_player_totals, casino_game_totals
+    from regulus.session import ship_package
+
+    ship_package(casino_kpi.sparkSession)
+    rows = casino_kpi.where(F.col("summary_date").between(F.lit(first), F.lit(last)))
+    names = rows.select("game_name").where(F.col("game_name").isNotNull()).distinct()
+    forms = names.select("game_name", spelling_normal_form(F.col("game_name")).alias("normal_form"))
+    keyed = rows.join(forms, "game_name", "left").withColumn("spellings_of", F.col("game_name"))
+    per_player = casino_player_totals(keyed.withColumn("game_name", F.col("normal_form")))
+    summary = casino_game_totals(per_player).withColumnRenamed("game_name", "normal_form")
+    spellings = (
+        keyed.groupBy("summary_date", "normal_form")
+        .agg(F.count_distinct("spellings_of").alias("spellings"))
+    )
+    return summary.join(spellings, ["summary_date", "normal_form"], "left").select(
+        "summary_date", "normal_form", "spellings", *[c for c in summary.columns if c not in ("summary_date", "normal_form")]
+    )
+
+
+def normalized_game_summary(spark: SparkSession, source: str, first=None, last=None) -> DataFrame:
+    """Casino report totals per day with game-name spellings merged by their normal form."""
+    from regulus.functions.dates import as_date
+    from regulus.plans import defaults
+
+    return normalized_game_summary_between(
+        read_table(spark, source, "casino_kpi"),
+        as_date(first or defaults.PERIOD_START),
+        as_date(last or defaults.PERIOD_END),
+    )
