@@ -76,5 +76,4 @@ def iso_timestamp(moment: dt.datetime) -> str:
     """ISO 8601 with milliseconds and a numeric offset, e.g. 2024-01-16T05:00:00.000+03:00."""
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=dt.timezone.utc)
-    text = moment.isoformat(timespec="milliseconds")
-    return text.replace("+00:00", "+00:00")
+    return moment.isoformat(timespec="milliseconds")

@@ -67,7 +67,16 @@ def write_bytes(path: str, data: bytes, replace: bool = False) -> int:
 def write_files(
     rows: DataFrame, path_col: str = "path", content_col: str = "content", replace: bool = False
 ) -> DataFrame:
-    """Write each row's content (string or binary) to its path; returns (path, bytes)."""
+    """Write each row's content (string or binary) to its path.
+
+    Returns the rows without the content and with ``bytes`` written, so the
+    caller keeps its metadata without computing the rows a second time.
+    """
+    from pyspark.sql import types as T
+
+    kept = [f for f in rows.schema.fields if f.name != content_col]
+    schema = T.StructType(kept + [T.StructField("bytes", T.LongType())])
+    names = [f.name for f in kept]
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,10 +84,12 @@ def write_files(
             for path, content in zip(batch[path_col], batch[content_col]):
                 data = content.encode("utf-8") if isinstance(content, str) else bytes(content)
                 sizes.append(write_bytes(path, data, replace))
-            yield pd.DataFrame({"path": batch[path_col], "bytes": pd.Series(sizes, dtype="int64")})
+            out = batch[names].copy()
+            out["bytes"] = pd.Series(sizes, dtype="int64", index=batch.index)
+            yield out
 
     ship_package(rows.sparkSession)
-    return rows.select(path_col, content_col).mapInPandas(write, "path string, bytes long")
+    return rows.mapInPandas(write, schema)
 
 
 class _Sink(io.RawIOBase):

@@ -55,8 +55,10 @@ def legs_by_sport_day(spark: SparkSession, source: str) -> DataFrame:
 def orphan_slips(bet: DataFrame, bet_slip: DataFrame) -> DataFrame:
     known = bet.select("bet_id")
     slips = bet_slip.select("slip_id", "bet_id", "total_games", "sport")
-    # A null bet_id never matches, so the anti join keeps it.
-    return slips.join(known, "bet_id", "left_anti").select("slip_id", "bet_id", "total_games", "sport")
+    # Null bet_ids never match; they bypass the join so they cannot pile into one task.
+    unkeyed = slips.where(F.col("bet_id").isNull())
+    keyed = slips.where(F.col("bet_id").isNotNull()).join(known, "bet_id", "left_anti")
+    return keyed.select("slip_id", "bet_id", "total_games", "sport").unionByName(unkeyed)
 
 
 def orphan_bet_slips(spark: SparkSession, source: str) -> DataFrame:

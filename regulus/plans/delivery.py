@@ -311,8 +311,7 @@ def deliver_job(
     dates = day_range(first, last)
     table = write_report_table(spark, store, job, job_table(spark, source, job, first, last), first, last)
     rendered = render_documents(spark, job, table, dates, settings, serials, store.root)
-    written = write_files(rendered.select("path", "content"))
-    meta = rendered.drop("content").join(written, "path")
+    meta = write_files(rendered)
     parts_path = f"{store.tables}/parts/run={run_key}/job={job.name}"
     meta.write.mode("overwrite").parquet(parts_path)
     parts = spark.read.parquet(parts_path).withColumn("job", F.lit(job.name))

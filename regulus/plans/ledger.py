@@ -296,14 +296,16 @@ def dormant_balances(
 
 def unknown_players(cashier: DataFrame, player_dim: DataFrame) -> DataFrame:
     known = player_dim.select("profile_id")
-    rows = cashier.where(F.col("profile_id").isNotNull()).join(known, "profile_id", "left_anti")
-    return rows.groupBy("profile_id").agg(
+    # Reduce the ledger to one row per player before the anti join, so a house
+    # account holding a large share of rows is collapsed map-side.
+    per_player = cashier.where(F.col("profile_id").isNotNull()).groupBy("profile_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(zero_if_null("deposit_amt")).cast(MONEY_SUM).alias("deposits"),
         F.sum(zero_if_null("withdrawal_amt")).cast(MONEY_SUM).alias("withdrawals"),
         F.min("summary_date").alias("first_date"),
         F.max("summary_date").alias("last_date"),
     )
+    return per_player.join(known, "profile_id", "left_anti")
 
 
 def unknown_ledger_players(spark: SparkSession, source: str) -> DataFrame:
