@@ -57,3 +57,22 @@ def test_laws_and_greedy(spark, seed):
     for grp in ("a", "b"):
         got = [r.part for r in greedy.where(F.col("grp") == grp).orderBy("record_no").collect()]
         assert got == _greedy(sizes, envelope, cap)
+
+
+def test_numbering_keeps_every_row_across_many_groups(spark):
+    from regulus.operators.ordering import number_in_order
+
+    rows = [(g, k, (k * 7 + g) % 50 + 1) for g in range(31) for k in range(700)]
+    df = spark.createDataFrame(rows, "grp long, k long, bytes long").repartition(5)
+    out = number_in_order(df, ["grp"], ["k"], size_col="bytes", buckets=8).collect()
+    assert len(out) == len(rows)
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.grp, []).append(r)
+    for g, members in by_group.items():
+        members.sort(key=lambda r: r.k)
+        assert [r.row_no for r in members] == list(range(1, 701))
+        running = 0
+        for r in members:
+            assert r.size_before == running
+            running += r.bytes
