@@ -9,6 +9,9 @@ from dataclasses import dataclass, field
 RRI_NAMESPACE = "urn:GSA:RRI:1.0:GSA:rri"
 XSI_NAMESPACE = "http://www.w3.org/2001/XMLSchema-instance"
 
+# Header attribute spellings of earlier deliveries, for receivers that still expect them.
+LEGACY_ATTRIBUTE_NAMES = {"operatorId": "operatiorId", "partitionId": "partionId", "reportId": "reportid"}
+
 # Byte cap of one XML part file (64 MiB).
 PART_CAP_BYTES = 67_108_864
 
@@ -62,3 +65,4 @@ class ReportSettings:
         default_factory=lambda: dt.datetime(2024, 1, 16, 5, 0, tzinfo=dt.timezone.utc)
     )
     part_cap_bytes: int = PART_CAP_BYTES
+    legacy_attribute_names: bool = False

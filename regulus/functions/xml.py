@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regulus.config import RRI_NAMESPACE, XSI_NAMESPACE, Job, ReportSettings
+from regulus.config import LEGACY_ATTRIBUTE_NAMES, RRI_NAMESPACE, XSI_NAMESPACE, Job, ReportSettings
 from regulus.functions.dates import iso_timestamp
 from regulus.functions.text import xml_safe
 
@@ -200,8 +200,13 @@ def render_record(job: Job, settings: ReportSettings) -> Column:
 
 
 def header_values(job: Job, settings: ReportSettings, report_date: Column, report_id: Column, serial: Column):
-    """(attribute name, column) pairs of the root element, in document order."""
-    return [
+    """(attribute name, column) pairs of the root element, in document order.
+
+    With ``settings.legacy_attribute_names`` the three attributes earlier
+    deliveries misspelled keep those spellings.
+    """
+    rename = LEGACY_ATTRIBUTE_NAMES if settings.legacy_attribute_names else {}
+    pairs = [
         ("xmlns:rri", F.lit(RRI_NAMESPACE)),
         ("xmlns:xsi", F.lit(XSI_NAMESPACE)),
         ("version", F.lit("1.0")),
@@ -214,6 +219,7 @@ def header_values(job: Job, settings: ReportSettings, report_date: Column, repor
         ("seqNumber", serial),
         ("dateTime", F.lit(iso_timestamp(settings.generated_at))),
     ]
+    return [(rename.get(name, name), value) for name, value in pairs]
 
 
 def _escape_attr(col: Column) -> Column:

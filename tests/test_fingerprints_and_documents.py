@@ -69,3 +69,16 @@ def test_parse_header_and_rewrite_seq_number():
     assert rewritten.replace(b'seqNumber="003"', b'seqNumber="1"') == old
     added = parse_header(set_root_attribute(old.replace(b' seqNumber="1"', b""), "seqNumber", "007"))
     assert added["attributes"]["seqNumber"] == "007"
+
+
+def test_header_spellings(spark):
+    from regulus.functions.xml import opening_tag
+
+    row = spark.createDataFrame([(D, "ab" * 32)], "report_date date, report_id string")
+    for legacy, names in ((False, ("operatorId", "partitionId", "reportId")), (True, ("operatiorId", "partionId", "reportid"))):
+        settings = ReportSettings(legacy_attribute_names=legacy, operator_id='op "1" & co')
+        tag = row.select(opening_tag(CASINO, settings, F.col("report_date"), F.col("report_id"), F.lit("001")).alias("t")).first().t
+        head = parse_header((tag + "</rri:gamingReport>").encode())
+        assert head["parses"]
+        assert all(n in head["attributes"] for n in names)
+        assert head["attributes"][names[0]] == 'op "1" & co'
