@@ -1,10 +1,8 @@
 """Laws between jobs, estimate bounds, spelling normal forms, plan shape, merges and streams."""
 
 import datetime as dt
-import os
 import unicodedata
 
-import pytest
 from pyspark.sql import functions as F
 
 from regulus.functions.text import _normal_form
