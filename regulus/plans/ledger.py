@@ -200,7 +200,9 @@ def balance_series(
         zero_if_null("withdrawal_amt").alias("_wd"),
         F.lit(1).alias("_n"),
     )
-    daily = grid.unionByName(moves).groupBy(*PAIR, "balance_date").agg(
+    # One shuffle by pair serves both the per-day sums and the running window.
+    partitions = int(cashier.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    daily = grid.unionByName(moves).repartition(partitions, *PAIR).groupBy(*PAIR, "balance_date").agg(
         F.sum("_base").alias("_base"),
         F.sum("_dep").alias("_dep"),
         F.sum("_wd").alias("_wd"),
