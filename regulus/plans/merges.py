@@ -7,12 +7,12 @@ exactly those groups from the rows loaded so far, then upserts them. The
 values are absolute, so replaying a merged load changes nothing; merged
 loads and the days each changed are recorded.
 
-Balance snapshot: a snapshot row per (player, method) holds deposits and
-withdrawals through the last merged day and the day it was last merged
-(``merged_through``). Merging day d adds, per pair, the rows dated d loaded
-by d's cut-off plus late rows of earlier days loaded since the previous
-cut-off; a pair already merged through d is skipped, so a replay adds
-nothing twice. Only the day's rows are read, never the history.
+Balance snapshot: one closing snapshot per day holds, per (player, method),
+deposits and withdrawals through that day. The snapshot for day d is the
+one for d-1 merged with the rows dated d loaded by d's cut-off plus late
+rows of earlier days loaded since the previous cut-off. Only the previous
+snapshot and those rows are read, never the history, and rerunning a day
+rewrites the same snapshot.
 """
 
 from __future__ import annotations
@@ -120,8 +120,6 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("payment_method", T.StringType()),
         T.StructField("deposits", MONEY_SUM),
         T.StructField("withdrawals", MONEY_SUM),
-        T.StructField("merged_through", T.DateType()),
-        T.StructField("cutoff", T.TimestampType()),
     ]
 )
 
@@ -131,39 +129,53 @@ def cutoff_of(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day + dt.timedelta(days=2), dt.time(), tzinfo=dt.timezone.utc)
 
 
+def snapshot_path(root: str, day: dt.date) -> str:
+    return f"{root}/balance_snapshot/as_of={day.isoformat()}"
+
+
 def merge_balance_day(
-    spark: SparkSession, cashier: DataFrame, path: str, day: dt.date, cutoff, previous_cutoff
+    spark: SparkSession,
+    cashier: DataFrame,
+    root: str,
+    day: dt.date,
+    cutoff,
+    previous_cutoff,
+    previous_day: dt.date | None,
 ) -> DataFrame:
-    """Merge day ``day`` (and late rows of earlier days) into the snapshot at ``path``."""
+    """Write the closing snapshot for ``day`` from the one for the previous day and the day's rows.
+
+    The day's rows are those dated ``day`` loaded by its cut-off, plus late
+    rows of earlier days loaded since the previous cut-off. The merge is an
+    upsert by (player, method): a keyed full outer join of the previous
+    snapshot with the day's per-pair totals. Rerunning a day rewrites the
+    same snapshot, so a replay never counts a row twice.
+    """
     d = F.col("summary_date")
     loaded = F.col("loaded_at")
-    new_rows = (d == F.lit(day)) & ((loaded <= F.lit(cutoff)) if cutoff is not None else F.lit(True))
+    by_cutoff = (loaded <= F.lit(cutoff)) if cutoff is not None else F.lit(True)
     if previous_cutoff is None:
-        late = (d < F.lit(day)) & ((loaded <= F.lit(cutoff)) if cutoff is not None else F.lit(True))
+        late = (d < F.lit(day)) & by_cutoff
     else:
-        late = (d < F.lit(day)) & (loaded > F.lit(previous_cutoff))
-        if cutoff is not None:
-            late = late & (loaded <= F.lit(cutoff))
-    delta = cashier.where(new_rows | late).groupBy(*PAIR).agg(
+        late = (d < F.lit(day)) & (loaded > F.lit(previous_cutoff)) & by_cutoff
+    delta = cashier.where(((d == F.lit(day)) & by_cutoff) | late).groupBy(*PAIR).agg(
         F.sum(zero_if_null("deposit_amt")).alias("_dep"),
         F.sum(zero_if_null("withdrawal_amt")).alias("_wd"),
     )
-    current = read_or_empty(spark, path, SNAPSHOT_SCHEMA)
-    keys = [F.col(f"c.{k}").eqNullSafe(F.col(f"d.{k}")) for k in PAIR]
-    cond = keys[0] & keys[1]
-    joined = current.alias("c").join(delta.alias("d"), cond, "full")
-    fresh = F.col("c.merged_through").isNull() | (F.col("c.merged_through") < F.lit(day))
-    add_dep = F.when(fresh, F.coalesce(F.col("d._dep"), F.lit(0))).otherwise(F.lit(0))
-    add_wd = F.when(fresh, F.coalesce(F.col("d._wd"), F.lit(0))).otherwise(F.lit(0))
-    touched = F.col("d._dep").isNotNull() | F.col("d._wd").isNotNull()
-    updates = joined.where(touched).select(
-        *[F.coalesce(F.col(f"c.{k}"), F.col(f"d.{k}")).alias(k) for k in PAIR],
-        (F.coalesce(F.col("c.deposits"), F.lit(0)) + add_dep).cast(MONEY_SUM).alias("deposits"),
-        (F.coalesce(F.col("c.withdrawals"), F.lit(0)) + add_wd).cast(MONEY_SUM).alias("withdrawals"),
-        F.greatest(F.coalesce(F.col("c.merged_through"), F.lit(day)), F.lit(day)).alias("merged_through"),
-        F.lit(cutoff).cast("timestamp").alias("cutoff"),
+    if previous_day is None:
+        previous = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    else:
+        previous = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(root, previous_day))
+    same = F.col("p.profile_id").eqNullSafe(F.col("d.profile_id")) & F.col("p.payment_method").eqNullSafe(
+        F.col("d.payment_method")
+    )
+    merged = previous.alias("p").join(delta.alias("d"), same, "full").select(
+        *[F.coalesce(F.col(f"p.{k}"), F.col(f"d.{k}")).alias(k) for k in PAIR],
+        (F.coalesce(F.col("p.deposits"), F.lit(0)) + F.coalesce(F.col("d._dep"), F.lit(0))).cast(MONEY_SUM).alias("deposits"),
+        (F.coalesce(F.col("p.withdrawals"), F.lit(0)) + F.coalesce(F.col("d._wd"), F.lit(0))).cast(MONEY_SUM).alias("withdrawals"),
     )
-    return upsert(spark, path, updates, PAIR)
+    path = snapshot_path(root, day)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
 def balance_snapshot_merge(
@@ -177,18 +189,18 @@ def balance_snapshot_merge(
 
     The first merge also takes in everything dated before ``first``; the
     last merge takes every row loaded so far, so the final snapshot equals
-    the balances as of ``last``.
+    the balances as of ``last``. Each day's snapshot stays under
+    ``balance_snapshot/as_of=<day>``.
     """
     start, end = as_date(first), as_date(last)
     root = root or run_folder(spark, "balance_snapshot_merge")
-    path = f"{root}/balance_snapshot"
     cashier = read_table(spark, source, "cashier").where(F.col("summary_date").isNotNull())
-    previous = None
+    previous_cutoff, previous_day = None, None
+    snap = None
     for day in day_range(start, end):
         cutoff = None if day == end else cutoff_of(day)
-        merge_balance_day(spark, cashier, path, day, cutoff, previous)
-        previous = cutoff
-    snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+        snap = merge_balance_day(spark, cashier, root, day, cutoff, previous_cutoff, previous_day)
+        previous_cutoff, previous_day = cutoff, day
     return snap.select(
         *PAIR,
         "deposits",
