@@ -468,3 +468,23 @@ def report_backfill(
             counts.select(F.lit(name).alias("job"), "report_date", "record_count", "total_stake_amt", "first_serial")
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def restart_daily_run(
+    spark: SparkSession,
+    source: str,
+    report_date: dt.date | str,
+    run_id: str,
+    store: DeliveryStore,
+    settings: ReportSettings | None = None,
+) -> dict[str, Delivery]:
+    """Restart a daily run that stopped part-way, under the run id it started with.
+
+    The serials pinned at the first start are reused, part files already in
+    place are left as they are (their content is identical), missing parts
+    and archives are written, and the run's manifest rows replace those of
+    the stopped attempt. Each report is delivered once, without gaps,
+    duplicates or half-written files under final names.
+    """
+    day = as_date(report_date)
+    return deliver(spark, source, day, day, settings, store, run_id=run_id)
