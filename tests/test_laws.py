@@ -123,3 +123,25 @@ def test_stream_restart_counts_no_row_twice(spark, small_source, tmp_path):
     last = rows.agg(F.max("summary_date")).first()[0]
     expect = ledger.player_balances_as_of(spark, small_source, last).select("profile_id", "payment_method", "balance")
     assert rows_of(got.collect()) == rows_of(expect.collect())
+
+
+def test_normalized_summary_keeps_day_totals(spark, small_source):
+    merged = audits.normalized_game_summary(spark, small_source).groupBy("summary_date").agg(
+        F.sum("stake_amt").alias("s"), F.sum("games_played_cnt").alias("g"), F.sum("spellings").alias("n"))
+    raw = casino.casino_summary_range(spark, small_source).groupBy("summary_date").agg(
+        F.sum("stake_amt").alias("s"), F.sum("games_played_cnt").alias("g"),
+        F.count("game_name").alias("n"))
+    assert rows_of(merged.select("summary_date", "s", "g").collect()) == rows_of(raw.select("summary_date", "s", "g").collect())
+    named = {r.summary_date: r.n for r in merged.collect()}
+    assert all(named[r.summary_date] == r.n for r in raw.collect())
+
+
+def test_extract_rerun_changes_nothing(spark, small_source, tmp_path):
+    from regulus.plans import extract
+
+    target = str(tmp_path / "snap")
+    first = rows_of(extract.source_snapshot_extract(spark, small_source, target).collect())
+    again = rows_of(extract.source_snapshot_extract(spark, small_source, target).collect())
+    assert first == again
+    con = duck(small_source)
+    assert sum(r[2] for r in first if r[0] == "cashier") == con.execute("SELECT count(*) FROM cashier").fetchone()[0]
