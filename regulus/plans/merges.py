@@ -10,16 +10,18 @@ loads and the days each changed are recorded.
 Balance snapshot: one closing snapshot per day holds, per (player, method),
 deposits and withdrawals through that day. The snapshot for day d is the
 one for d-1 merged with the rows dated d loaded by d's cut-off plus late
-rows of earlier days loaded since the previous cut-off. Only the previous
-snapshot and those rows are read, never the history, and rerunning a day
-rewrites the same snapshot.
+rows of earlier days loaded since the previous cut-off. The ledger is
+scanned once per call: every row is tagged with the one merge that takes
+it in and the per-day deltas are summed in a single aggregation. Each
+day's merge then reads only the previous snapshot and its own delta, and
+rerunning a day rewrites the same snapshot.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,33 +135,79 @@ def snapshot_path(root: str, day: dt.date) -> str:
     return f"{root}/balance_snapshot/as_of={day.isoformat()}"
 
 
+DAY_MICROS = 86_400_000_000
+
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("profile_id", T.LongType()),
+        T.StructField("payment_method", T.StringType()),
+        T.StructField("_dep", MONEY_SUM),
+        T.StructField("_wd", MONEY_SUM),
+        T.StructField("merge_day", T.DateType()),
+    ]
+)
+
+
+def merge_day_of(first: dt.date, last: dt.date) -> Column:
+    """The day from ``first`` to ``last`` whose merge takes a ledger row in.
+
+    Day d's merge takes rows dated d loaded by d's cut-off, and late rows of
+    earlier days loaded after the previous cut-off and by d's; the first
+    merge also takes rows dated before ``first``, and the last takes every
+    row loaded so far (a row without a load time included). So a row goes
+    to the earliest day, not before its own date or ``first``, whose
+    cut-off it meets. Cut-offs are UTC midnights: a row loaded at ``l``
+    meets day d's when d >= ceil(l / 1 day) - 2, counted in days since
+    1970-01-01. Rows dated after ``last`` belong to no merge (null).
+    """
+    dated = F.col("summary_date")
+    micros = F.unix_micros(F.col("loaded_at"))
+    rest = F.pmod(micros, F.lit(DAY_MICROS))
+    whole_days = ((micros - rest) / F.lit(DAY_MICROS)).cast("int")
+    ceil_days = whole_days + F.when(rest > 0, 1).otherwise(0)
+    in_time_for = F.date_from_unix_date(ceil_days - 2)
+    earliest = F.greatest(dated, F.lit(first), in_time_for)
+    return (
+        F.when(dated > F.lit(last), F.lit(None).cast("date"))
+        .when(F.col("loaded_at").isNull() | (earliest > F.lit(last)), F.lit(last))
+        .otherwise(earliest)
+    )
+
+
+def balance_deltas(cashier: DataFrame, first: dt.date, last: dt.date, path: str) -> None:
+    """Per merge day and (player, method): the deposits and withdrawals that merge adds.
+
+    One pass over the ledger tags each row with its merge day and sums them
+    in one aggregation (partial sums before the shuffle collapse busy
+    accounts); the result is written partitioned by merge day, so each
+    day's merge reads only its own partition.
+    """
+    tagged = cashier.where(F.col("summary_date") <= F.lit(last)).withColumn("merge_day", merge_day_of(first, last))
+    deltas = tagged.groupBy("merge_day", *PAIR).agg(
+        F.sum(zero_if_null("deposit_amt")).cast(MONEY_SUM).alias("_dep"),
+        F.sum(zero_if_null("withdrawal_amt")).cast(MONEY_SUM).alias("_wd"),
+    )
+    deltas.select(*[f.name for f in DELTA_SCHEMA.fields]).write.mode("overwrite").partitionBy("merge_day").parquet(path)
+
+
 def merge_balance_day(
     spark: SparkSession,
-    cashier: DataFrame,
+    deltas_path: str,
     root: str,
     day: dt.date,
-    cutoff,
-    previous_cutoff,
     previous_day: dt.date | None,
 ) -> DataFrame:
-    """Write the closing snapshot for ``day`` from the one for the previous day and the day's rows.
+    """Write the closing snapshot for ``day`` from the one for the previous day and the day's delta.
 
-    The day's rows are those dated ``day`` loaded by its cut-off, plus late
-    rows of earlier days loaded since the previous cut-off. The merge is an
-    upsert by (player, method): a keyed full outer join of the previous
-    snapshot with the day's per-pair totals. Rerunning a day rewrites the
-    same snapshot, so a replay never counts a row twice.
+    The merge is an upsert by (player, method): a keyed full outer join of
+    the previous snapshot with the day's per-pair totals. Rerunning a day
+    rewrites the same snapshot, so a replay never counts a row twice.
     """
-    d = F.col("summary_date")
-    loaded = F.col("loaded_at")
-    by_cutoff = (loaded <= F.lit(cutoff)) if cutoff is not None else F.lit(True)
-    if previous_cutoff is None:
-        late = (d < F.lit(day)) & by_cutoff
-    else:
-        late = (d < F.lit(day)) & (loaded > F.lit(previous_cutoff)) & by_cutoff
-    delta = cashier.where(((d == F.lit(day)) & by_cutoff) | late).groupBy(*PAIR).agg(
-        F.sum(zero_if_null("deposit_amt")).alias("_dep"),
-        F.sum(zero_if_null("withdrawal_amt")).alias("_wd"),
+    delta = (
+        spark.read.schema(DELTA_SCHEMA)
+        .parquet(deltas_path)
+        .where(F.col("merge_day") == F.lit(day))
+        .drop("merge_day")
     )
     if previous_day is None:
         previous = spark.createDataFrame([], SNAPSHOT_SCHEMA)
@@ -190,17 +238,20 @@ def balance_snapshot_merge(
     The first merge also takes in everything dated before ``first``; the
     last merge takes every row loaded so far, so the final snapshot equals
     the balances as of ``last``. Each day's snapshot stays under
-    ``balance_snapshot/as_of=<day>``.
+    ``balance_snapshot/as_of=<day>``. The ledger is read once for the whole
+    range; each day then merges only its own delta into the previous
+    snapshot.
     """
     start, end = as_date(first), as_date(last)
     root = root or run_folder(spark, "balance_snapshot_merge")
     cashier = read_table(spark, source, "cashier").where(F.col("summary_date").isNotNull())
-    previous_cutoff, previous_day = None, None
+    deltas_path = f"{root}/balance_deltas/{start.isoformat()}_{end.isoformat()}"
+    balance_deltas(cashier, start, end, deltas_path)
+    previous_day = None
     snap = None
     for day in day_range(start, end):
-        cutoff = None if day == end else cutoff_of(day)
-        snap = merge_balance_day(spark, cashier, root, day, cutoff, previous_cutoff, previous_day)
-        previous_cutoff, previous_day = cutoff, day
+        snap = merge_balance_day(spark, deltas_path, root, day, previous_day)
+        previous_day = day
     return snap.select(
         *PAIR,
         "deposits",

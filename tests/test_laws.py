@@ -145,3 +145,42 @@ def test_extract_rerun_changes_nothing(spark, small_source, tmp_path):
     assert first == again
     con = duck(small_source)
     assert sum(r[2] for r in first if r[0] == "cashier") == con.execute("SELECT count(*) FROM cashier").fetchone()[0]
+
+
+def test_merge_day_matches_day_by_day_rule(spark):
+    # Made-up ledger rows: loads exactly at a cut-off, just after it, without a load time,
+    # dated before the first merged day and after the last.
+    first, last = dt.date(2024, 1, 10), dt.date(2024, 1, 13)
+    utc = dt.timezone.utc
+    rows = []
+    for dated in [dt.date(2024, 1, 1), first, dt.date(2024, 1, 11), last, dt.date(2024, 1, 14)]:
+        for loaded in [
+            None,
+            dt.datetime(2023, 12, 31, 5, 0, tzinfo=utc),
+            dt.datetime.combine(dated + dt.timedelta(days=2), dt.time(), tzinfo=utc),
+            dt.datetime.combine(dated + dt.timedelta(days=2), dt.time(0, 0, 0, 1), tzinfo=utc),
+            dt.datetime(2024, 1, 12, 23, 59, 59, tzinfo=utc),
+            dt.datetime(2024, 1, 13, 0, 0, tzinfo=utc),
+            dt.datetime(2024, 2, 1, 9, 30, tzinfo=utc),
+        ]:
+            rows.append((dated, loaded))
+    frame = spark.createDataFrame(rows, "summary_date date, loaded_at timestamp")
+    got = [r.m for r in frame.select(merges.merge_day_of(first, last).alias("m")).collect()]
+
+    def by_rule(dated, loaded):
+        # Apply each day's merge condition in turn, as separate daily merges would;
+        # the last merge takes every row dated up to it that no earlier merge took.
+        previous = None
+        day = first
+        while day <= last:
+            if day == last:
+                return day if dated <= last else None
+            cutoff = merges.cutoff_of(day)
+            in_time = loaded is not None and loaded <= cutoff
+            after_previous = previous is None or (loaded is not None and loaded > previous)
+            if (dated == day and in_time) or (dated < day and after_previous and in_time):
+                return day
+            previous, day = cutoff, day + dt.timedelta(days=1)
+        return None
+
+    assert got == [by_rule(d, l) for d, l in rows]
