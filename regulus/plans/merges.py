@@ -63,11 +63,12 @@ def merge_casino_loads(
     in_step = F.col("loaded_at").between(F.lit(first_load), F.lit(last_load))
     batch = casino_kpi.where(in_step & F.col("summary_date").isNotNull())
     touched = batch.select("summary_date", "game_name").distinct()
+    # The touched days (one row per calendar day) become a literal filter, so
+    # the scan skips row groups, or partitions, of days the step left alone.
+    days = [r.summary_date for r in touched.select("summary_date").distinct().collect()]
     # Recompute the touched groups from every row loaded so far.
-    loaded = casino_kpi.where(F.col("loaded_at") <= F.lit(last_load))
-    rows = loaded.join(
-        F.broadcast(touched.select("summary_date").distinct()), "summary_date", "left_semi"
-    ).alias("r").join(
+    loaded = casino_kpi.where((F.col("loaded_at") <= F.lit(last_load)) & F.col("summary_date").isin(days))
+    rows = loaded.alias("r").join(
         touched.alias("t"),
         (F.col("r.summary_date") == F.col("t.summary_date"))
         & F.col("r.game_name").eqNullSafe(F.col("t.game_name")),
