@@ -24,8 +24,8 @@ WINDOW = 10
 GRAM = 5
 FRAME = WINDOW - GRAM + 1
 
-# Item hashes and hits are broadcast up to this many rows (about 200 bytes each), and shuffled beyond.
-BROADCAST_ROWS = 200_000
+# Item windows and suspected places are broadcast up to this many (about 1 KB each in memory), and shuffled beyond.
+BROADCAST_WINDOWS = 50_000
 
 # Words are runs of letters, digits and characters beyond ASCII.
 BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -88,10 +88,11 @@ def fingerprints(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.explode(found).alias("kept"))
 
 
-def _sized(rows: DataFrame) -> DataFrame:
-    """Write a small result to the shared folder and allow its broadcast if it is within the bound."""
+def _sized(rows: DataFrame, windows: Column) -> DataFrame:
+    """Write a small result to the shared folder and allow its broadcast if its windows are within the bound."""
     rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    total = rows.select(F.coalesce(F.sum(windows), F.lit(0))).first()[0]
+    return F.broadcast(rows) if total <= BROADCAST_WINDOWS else rows
 
 
 def suspects(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def suspects(documents: DataFrame, items: DataFrame) -> DataFrame:
         lambda window: (window["start"] >= 0) & (window["start"] + WINDOW <= F.size("words")),
     )
     windows = F.transform(starts, lambda w: F.struct(w["back"].alias("back"), F.slice("words", w["start"] + 1, WINDOW).alias("window")))
-    theirs = _sized(theirs.select("item_id", "gram", windows.alias("windows")))
+    theirs = _sized(theirs.select("item_id", "gram", windows.alias("windows")), F.size("windows"))
     found = (
         fingerprints(documents, "doc_id")
         .select("doc_id", gram.alias("gram"), at.alias("at"))
@@ -127,7 +128,7 @@ def suspects(documents: DataFrame, items: DataFrame) -> DataFrame:
             pieces_of(F.lower("text")),
             lambda pieces: _each(F.size(pieces) - length + 1, lambda i: F.xxhash64(*_run(pieces, i, length))),
         )
-        of_length = _sized(short.filter(F.col("length") == length))
+        of_length = _sized(short.filter(F.col("length") == length), F.lit(1))
         every = documents.select("doc_id", F.posexplode(runs).alias("start", "gram"))
         found = found.unionByName(every.join(of_length, "gram").select("doc_id", "start", "item_id", "window"))
     return found
@@ -149,7 +150,7 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
         there = F.slice(pieces, suspect["start"] + 1, F.size(suspect["window"]))
         return F.transform(there, ascii_lower) == suspect["window"]
 
-    looked_at = documents.join(_sized(per_document), "doc_id", "left").select(
+    looked_at = documents.join(_sized(per_document, F.size("suspects")), "doc_id", "left").select(
         "doc_id", pieces_of(F.col("text")).alias("pieces"), "suspects"
     )
     confirmed = looked_at.select("doc_id", n_words(pieces).cast("bigint").alias("n_words"), F.filter("suspects", occurs).alias("hits"))
@@ -173,6 +174,12 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def clean_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that repeat no window of an item, with all their columns."""
+    hit = contamination(documents.select("doc_id", "text"), items.select("item_id", "text")).filter("n_hit > 0")
+    return documents.join(hit.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+
+
 def document_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Every document with the words it shares with benchmark items, and a digest of the items found in it."""
     documents = table(spark, source, "documents").select("doc_id", "text")
