@@ -151,11 +151,14 @@ def cut(text: str | None, low: list[int], high: list[int]) -> tuple[bytes, int,
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """Byte ranges ``low`` to ``high`` to remove per ``id``, as arrays; ids must be unique. Texts without any are absent."""
+    """Byte ranges ``low`` to ``high`` to remove per ``id``, as arrays; ids must be unique and not null.
+
+    Texts without any, null ones included, are absent. The result isn't written:
+    joined to the same texts by id, it shares their shuffle.
+    """
     spark = texts.sparkSession
     shared_folder(spark)
     ship_package(spark)
-    texts = texts.select("id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length("text")
     whole = texts.filter(size >= LENGTH).select("id", size.alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
     digests = whole.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
@@ -170,7 +173,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     ranges = stretches.repartition("mark").sortWithinPartitions("mark").mapInArrow(_repeated, "id long, low long, high long")
     ranges = ranges.unionByName(copies.select("id", F.lit(0).cast("bigint").alias("low"), F.col("size").cast("bigint").alias("high")))
     ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    return ranges.select("id", F.col("ranges.low").alias("low"), F.col("ranges.high").alias("high")).checkpoint()
+    return ranges.select("id", F.col("ranges.low").alias("low"), F.col("ranges.high").alias("high"))
 
 
 def document_repeats(spark: SparkSession, source: str) -> DataFrame:
@@ -184,7 +187,7 @@ def document_repeats(spark: SparkSession, source: str) -> DataFrame:
             ["n_removed", "n_spans", "kept_sha256"],
         )
 
-    documents = table(spark, source, "documents").select(F.col("doc_id").alias("id"), "text")
+    documents = table(spark, source, "documents").select(F.col("doc_id").alias("id"), "text").filter("id is not null")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     found = documents.join(repeated_ranges(documents), "id", "left").select(F.col("id").alias("doc_id"), size.alias("n_bytes"), remove("text", "low", "high").alias("r"))
     return found.select("doc_id", "n_bytes", "r.*")
