@@ -7,7 +7,7 @@ the same way, its cosine with every labelled vector is computed in blocks,
 exactly, and its nearest neighbours vote with their similarity as weight.
 
 The labelled set is a bounded sample with equally many documents per label, so
-the broadcast has a fixed size (about 3 MB) whatever the corpus is. Scoring is
+the broadcast has a fixed size (about 2 MB) whatever the corpus is. Scoring is
 an expression on the text column and moves nothing.
 """
 
@@ -24,8 +24,8 @@ from regulus.llm.words import chunks
 from regulus.session import ship_package
 
 #: Labelled documents per label that the classifier is fitted on, at most.
-SAMPLE = 2000
-COLUMNS = 4096
+SAMPLE = 1500
+COLUMNS = 2048
 DIMENSIONS = 64
 NEIGHBOURS = 25
 THRESHOLD = 0.3
