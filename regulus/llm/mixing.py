@@ -10,10 +10,10 @@ expected number of words, and stops when one of them reaches 0 or 1.
 
 The flight runs in blocks of a bounded size, so a source that holds most of
 the corpus is spread over many tasks. A block leaves at most two documents
-undecided. Those of many blocks form the next round's blocks, until one
-block is left per source. Its flight leaves out the ten smallest documents.
-They and the two undecided ones are the landing problem, small enough to try
-every choice and take the one that comes nearest to the target.
+undecided, and its ten smallest, which don't take part. Those of many blocks
+form the next round's blocks, until one block is left per source. What that one
+leaves is the landing problem, small enough to try every choice and take the
+one that comes nearest to the target.
 """
 
 from __future__ import annotations
@@ -110,9 +110,8 @@ def _decide(block: pd.DataFrame) -> pd.DataFrame:
     sizes, shares = block["size"].tolist(), block["share"].tolist()
     rng = random.Random(f"{len(block)} {block['id'].iloc[0]} {sum(sizes)}")
     last = bool(block["last"].iloc[0])
-    # The smallest documents of a source stay open for the landing: small steps reach its target best.
-    held = LANDING if last else 0
-    flown = max(0, len(shares) - held)
+    # The smallest documents stay open for the landing: small steps reach the target best.
+    flown = max(0, len(shares) - LANDING)
     order = rng.sample(range(flown), flown)
     moved = fly([sizes[k] for k in order], [shares[k] for k in order], rng)
     for k, share in zip(order, moved):
@@ -156,8 +155,8 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: int =
         )
         is_open = (F.col("share") > 0) & (F.col("share") < 1)
         decided.append(flown.filter(~is_open))
-        # two undecided documents at most come out of a block
-        blocks = 0 if last else -(-blocks * 2 // BLOCK)
+        # a block leaves two documents undecided at most, and those kept for the landing
+        blocks = 0 if last else -(-blocks * (LANDING + 2) // BLOCK)
         open_units = flown.filter(is_open).drop("last").withColumn("block", F.pmod("block", F.lit(blocks or 1)))
     out = decided[0] if decided else units.withColumn("share", F.lit(0.0))
     for more in decided[1:]:
