@@ -10,7 +10,7 @@ expected number of words, and stops when one of them reaches 0 or 1.
 
 The flight runs in blocks of a bounded size, so a source that holds most of
 the corpus is spread over many tasks. A block leaves at most two documents
-undecided, and its ten smallest, which don't take part. Those of many blocks
+undecided, and ten that don't take part. Those of many blocks
 form the next round's blocks, until one block is left per source. What that one
 leaves is the landing problem, small enough to try every choice and take the
 one that comes nearest to the target.
@@ -110,9 +110,8 @@ def _decide(block: pd.DataFrame) -> pd.DataFrame:
     sizes, shares = block["size"].tolist(), block["share"].tolist()
     rng = random.Random(f"{len(block)} {block['id'].iloc[0]} {sum(sizes)}")
     last = bool(block["last"].iloc[0])
-    # The smallest documents stay open for the landing: small steps reach the target best.
-    flown = max(0, len(shares) - LANDING)
-    order = rng.sample(range(flown), flown)
+    # Some documents of any size stay open for the landing: their many sums come close to any target.
+    order = rng.sample(range(len(shares)), len(shares))[LANDING:]
     moved = fly([sizes[k] for k in order], [shares[k] for k in order], rng)
     for k, share in zip(order, moved):
         shares[k] = share
