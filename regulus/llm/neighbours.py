@@ -69,18 +69,18 @@ def vote(model: dict[str, np.ndarray], data: np.ndarray, bounds: np.ndarray) ->
     return ((near * model["labels"][nearest]).sum(1) + 0.5e-9) / (near.sum(1) + 1e-9)
 
 
-def scorer(spark: SparkSession, labelled: DataFrame):
-    """A function of a text column that gives the probability of label 1; ``labelled`` has ``id``, ``text`` and ``label``.
+def scorer(texts: DataFrame, labels: DataFrame):
+    """A function of a text column that gives the probability of label 1.
 
-    Learns from up to ``SAMPLE`` documents per label, chosen by the hash of
-    their id. Rows without a label are ignored, and a null text counts as empty.
+    ``texts`` has ``id`` and ``text``, ``labels`` has ``id`` and ``label``. Learns
+    from up to ``SAMPLE`` documents per label, chosen by the hash of their id.
+    Rows without a label are ignored, and a null text counts as empty.
     """
+    spark = texts.sparkSession
     ship_package(spark)
-    order = F.xxhash64("id")
-    chosen = [
-        labelled.filter(F.col("label") == label).orderBy(order, "id", "text").limit(SAMPLE).select("text", "label") for label in (0, 1)
-    ]
-    rows = [row for part in chosen for row in part.toLocalIterator()]
+    chosen = [labels.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE) for label in (0, 1)]
+    # The sample is bounded, so it can travel to the texts.
+    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("id", "text", "label").orderBy("id").collect()
     model = spark.sparkContext.broadcast(fit([row.text for row in rows], [row.label for row in rows]))
 
     @F.arrow_udf("double")
@@ -100,6 +100,6 @@ def document_scores(spark: SparkSession, source: str) -> DataFrame:
     """The quality score of every document, learnt from the labels of those that aren't held out."""
     documents = table(spark, source, "documents").select("doc_id", "text")
     labels = table(spark, source, "labels").filter(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
-    labelled = documents.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", F.col("quality").alias("label"))
-    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), scorer(spark, labelled)("text").alias("score"))
+    score = scorer(documents.withColumnRenamed("doc_id", "id"), labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
