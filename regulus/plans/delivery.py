@@ -21,6 +21,7 @@ backfill of a month is a single set of Spark jobs rather than thirty runs:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -206,7 +207,7 @@ def render_documents(
     """
     columns = [c for c in table.columns if c != "report_date"]
     reports = spark.createDataFrame([(d,) for d in dates], "report_date date")
-    ids = report_ids(table, reports, ["report_date"], columns)
+    ids = report_ids(table, reports, ["report_date"], columns, job.name)
     envelopes = ids.select(
         "report_date",
         "report_id",
@@ -354,14 +355,15 @@ def deliver(
 ) -> dict[str, Delivery]:
     """Deliver the given jobs (all four by default) for every day from ``first`` to ``last``.
 
-    With a ``run_id`` the run is resumable: serials are pinned on first
+    Without a ``run_id`` every call is a run of its own, with the next free
+    serials. With one the run is resumable: serials are pinned on first
     start, part files and archives are rewritten identically, and the
     manifest rows of the run replace those of its earlier attempt.
     """
     settings = settings or ReportSettings()
     store = store or default_store(spark, source, "delivery")
     chosen = [JOBS[name] for name in (jobs or JOB_ORDER)]
-    run_key = run_id or f"{first:%Y%m%d}-{last:%Y%m%d}-{settings.generated_at:%Y%m%dT%H%M%S}"
+    run_key = run_id or f"{first:%Y%m%d}-{last:%Y%m%d}-{uuid.uuid4().hex}"
     # Serials are planned for all four jobs, so a run resumed with other jobs keeps them.
     serials = planned_serials(spark, store, [JOBS[j] for j in JOB_ORDER], day_range(first, last), run_key)
     # The jobs are independent: submit them from threads so their Spark jobs run side by side.

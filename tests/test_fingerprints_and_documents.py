@@ -82,3 +82,15 @@ def test_header_spellings(spark):
         assert head["parses"]
         assert all(n in head["attributes"] for n in names)
         assert head["attributes"][names[0]] == 'op "1" & co'
+
+
+def test_report_id_depends_on_job_and_microseconds(spark):
+    reports = spark.createDataFrame([(D,)], "report_date date")
+
+    def found(job, *times):
+        rows = spark.createDataFrame([(D, t) for t in times], "report_date date, at timestamp_ntz")
+        return report_ids(rows, reports, ["report_date"], ["at"], job).first().report_id
+
+    assert found("casino") != found("registrations")
+    late = dt.datetime(2024, 1, 15, 23, 59, 59, 999998)
+    assert found("casino", late) != found("casino", late.replace(microsecond=999999))
