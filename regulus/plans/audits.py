@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from regulus.functions.dates import calendar_day, utc_day
 from regulus.schemas import KEY_COLUMNS, MONEY_SUM, SOURCE_SCHEMAS
+from regulus.session import run_folder
 from regulus.sources.tables import read_table
 
 # Per daily table: the money measure the audits total up.
@@ -32,8 +33,10 @@ def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         keys = KEY_COLUMNS[name]
         null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        # Exact repeats: group on every column (nulls equal), count groups.
-        grouped = df.groupBy(*df.columns).agg(
+        # Exact repeats: group on every column (nulls equal), count groups. File contents go by their digest.
+        kinds = dict(df.dtypes)
+        short = df.select(*[F.sha2(c, 256).alias(c) if kinds[c] == "binary" else F.col(c) for c in df.columns])
+        grouped = short.groupBy(*df.columns).agg(
             F.count(F.lit(1)).alias("_n"), F.max(null_key).alias("_null_key")
         )
         frames.append(
@@ -52,9 +55,12 @@ def source_load_audit(spark: SparkSession, source: str) -> DataFrame:
     """Row counts, exact repeats and rows missing a key column per source table.
 
     Tables are read with their declared schemas; a missing or uncastable
-    column fails the job.
+    column fails the job. The audit is written under the shared folder and
+    returned as written.
     """
-    return load_audit({name: read_table(spark, source, name) for name in SOURCE_SCHEMAS})
+    path = run_folder(spark, "source_load_audit")
+    load_audit({name: read_table(spark, source, name) for name in SOURCE_SCHEMAS}).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _with_day(name: str, df: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 One delivery handles one job over one or more report dates in bulk, so a
 backfill of a month is a single set of Spark jobs rather than thirty runs:
 
-1. the report table is written per job and report date, then read back
-   (later steps read the written table, not a recomputation);
+1. the report table is written per run and job, then read back (later steps
+   and a restart of the run read the written table, not a recomputation);
 2. a fingerprint (report id) is computed per report from every row;
 3. serials continue after the highest serial already delivered in each day
    folder (earlier deliveries listed in ``delivered`` plus files present
@@ -36,6 +36,7 @@ from regulus.functions.hashing import report_ids
 from regulus.functions.xml import document, envelope_bytes, opening_tag, render_record, serial_text
 from regulus.operators.files import write_archives, write_files
 from regulus.operators.parts import size_bounded_parts
+from regulus.operators.upsert import table_exists
 from regulus.plans import defaults
 from regulus.plans.casino import casino_summary_between
 from regulus.plans.fixed_odds import fixed_odds_summary_between
@@ -173,21 +174,26 @@ def job_table(
     raise KeyError(job.name)
 
 
-def write_report_table(spark: SparkSession, store: DeliveryStore, job: Job, table: DataFrame,
-                       first: dt.date, last: dt.date) -> DataFrame:
-    """Write the table per report date (replacing those dates) and read it back."""
-    path = f"{store.tables}/{job.name}"
+def report_table_of_run(
+    spark: SparkSession, store: DeliveryStore, job: Job, table: DataFrame, first: dt.date, last: dt.date, run_key: str
+) -> DataFrame:
+    """Write the job's table under the run's key and read it back.
+
+    A table that an earlier attempt of the same run finished is kept, so a
+    restarted run delivers the rows it started with, whatever arrived since.
+    """
+    path = f"{store.tables}/{job.name}/run={run_key}/days={first:%Y%m%d}-{last:%Y%m%d}"
     columns = [c for c in table.columns if c != "report_date"]
     ordered = table.select(*columns, "report_date")
-    (
-        ordered.hint("rebalance", "report_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
-    back = spark.read.schema(ordered.schema).parquet(path)
-    return back.where(F.col("report_date").between(F.lit(first), F.lit(last))).select("report_date", *columns)
+    if not table_exists(spark, f"{path}/_SUCCESS"):
+        (
+            ordered.hint("rebalance", "report_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("report_date")
+            .parquet(path)
+        )
+    return spark.read.schema(ordered.schema).parquet(path).select("report_date", *columns)
 
 
 def render_documents(
@@ -291,8 +297,9 @@ def package_rows(job: Job, parts: DataFrame) -> DataFrame:
 
 @dataclass
 class Delivery:
-    """What a delivery wrote: per-part metadata, packages and manifest rows."""
+    """What a delivery wrote: the report table, per-part metadata, packages and manifest rows."""
 
+    table: DataFrame
     parts: DataFrame
     packages: DataFrame
     manifest: DataFrame
@@ -310,7 +317,9 @@ def deliver_job(
     run_key: str,
 ) -> Delivery:
     dates = day_range(first, last)
-    table = write_report_table(spark, store, job, job_table(spark, source, job, first, last), first, last)
+    table = report_table_of_run(
+        spark, store, job, job_table(spark, source, job, first, last), first, last, run_key
+    )
     rendered = render_documents(spark, job, table, dates, settings, serials, store.root)
     meta = write_files(rendered)
     parts_path = f"{store.tables}/parts/run={run_key}/job={job.name}"
@@ -340,7 +349,10 @@ def deliver_job(
         F.lit(0).cast("bigint").alias("off_set"),
         "xml_bytes",
     )
-    return Delivery(parts, packs, manifest)
+    manifest_path = f"{store.tables}/delivery_manifest/run={run_key}/job={job.name}"
+    manifest.drop("job").write.mode("overwrite").parquet(manifest_path)
+    written = spark.read.parquet(manifest_path).withColumn("job", F.lit(job.name)).select(*MANIFEST_COLUMNS)
+    return Delivery(table, parts, packs, written)
 
 
 def deliver(
@@ -373,10 +385,7 @@ def deliver(
                 job.name: pool.submit(deliver_job, spark, source, job, first, last, settings, store, serials, run_key)
                 for job in chosen
             }
-            out = {name: future.result() for name, future in futures.items()}
-    manifest = reduce(lambda a, b: a.unionByName(b), [d.manifest for d in out.values()])
-    manifest.write.mode("overwrite").parquet(f"{store.tables}/delivery_manifest/run={run_key}")
-    return out
+            return {name: future.result() for name, future in futures.items()}
 
 
 def default_store(spark: SparkSession, source: str, purpose: str) -> DeliveryStore:
@@ -386,7 +395,8 @@ def default_store(spark: SparkSession, source: str, purpose: str) -> DeliverySto
 
 
 def read_manifest(spark: SparkSession, store: DeliveryStore) -> DataFrame:
-    return spark.read.parquet(f"{store.tables}/delivery_manifest")
+    """One row per run, job and report date delivered under the store's root."""
+    return spark.read.parquet(f"{store.tables}/delivery_manifest").select(*MANIFEST_COLUMNS)
 
 
 def daily_report_run(
@@ -458,9 +468,7 @@ def report_backfill(
         )
         if name in ("casino", "fixed_odds"):
             stakes = (
-                spark.read.parquet(f"{store.tables}/{name}")
-                .where(F.col("report_date").between(F.lit(start), F.lit(end)))
-                .groupBy("report_date")
+                out[name].table.groupBy("report_date")
                 .agg(F.sum("stake_amt").cast(MONEY_SUM).alias("total_stake_amt"))
             )
             counts = counts.join(stakes, "report_date", "left")

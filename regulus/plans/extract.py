@@ -57,7 +57,9 @@ def extract_table(spark: SparkSession, reader: TableReader, name: str, target: s
     loads_path = f"{target}/_loads"
     if "loaded_at" not in source.columns:
         rows = _snapshot_rows(name, source).hint("rebalance", "partition_date")
-        rows.write.mode("overwrite").partitionBy("partition_date").parquet(path)
+        # The whole table is replaced: a row whose day changed must not stay in its old partition.
+        whole = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        whole.partitionBy("partition_date").parquet(path)
         return
     committed = read_or_empty(spark, loads_path, LOADS).where(F.col("table_name") == name)
     mark = committed.agg(F.max("high_water")).first()[0]

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from regulus.functions.dates import as_date, calendar_day
 from regulus.functions.money import zero_if_null
+from regulus.functions.text import spelling_normal_form
 from regulus.plans import defaults
 from regulus.schemas import BALANCE, MONEY_SUM
+from regulus.session import ship_package
 from regulus.sources.tables import read_table
 
 PAIR = ["profile_id", "payment_method"]
@@ -175,51 +177,46 @@ def balance_series(
 ) -> DataFrame:
     """Opening and closing balance and movements for every pair and day of a range.
 
-    The ledger is reduced once to a base balance per pair (rows before the
-    range) and to per-day movements inside the range; a calendar of the range
-    is generated per pair with ``sequence``; a running sum per pair (at most
-    one row per day of the range) turns movements into balances.
+    One aggregation reduces the ledger to a row per pair and day, with all
+    days before the range as one, so busy accounts shrink before the shuffle.
+    Each of these rows then stands for the days up to the pair's next one.
     """
     d = F.col("summary_date")
-    base = cashier.groupBy(*PAIR).agg(
-        _sum_when(d < F.lit(first), _net()).alias("_base")
-    )
-    grid = base.select(
+    start, end, before = F.lit(first), F.lit(last), F.lit(first - dt.timedelta(days=1))
+    # Rows after the range or without a date count for nothing, but their pair is listed.
+    counted = F.when(d <= end, 1).otherwise(0)
+    moves = cashier.select(
         *PAIR,
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("balance_date"),
-        F.col("_base"),
-        F.lit(0).cast("decimal(18,2)").alias("_dep"),
-        F.lit(0).cast("decimal(18,2)").alias("_wd"),
-        F.lit(0).alias("_n"),
+        F.when(d.between(start, end), d).otherwise(before).alias("_day"),
+        (zero_if_null("deposit_amt") * counted).cast("decimal(18,2)").alias("_dep"),
+        (zero_if_null("withdrawal_amt") * counted).cast("decimal(18,2)").alias("_wd"),
     )
-    moves = cashier.where(d.between(F.lit(first), F.lit(last))).select(
+    daily = moves.groupBy(*PAIR, "_day").agg(F.sum("_dep").alias("_dep"), F.sum("_wd").alias("_wd"))
+    by_day = Window.partitionBy(*PAIR).orderBy("_day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = daily.select(
         *PAIR,
-        d.alias("balance_date"),
-        F.lit(0).cast("decimal(18,2)").alias("_base"),
-        zero_if_null("deposit_amt").alias("_dep"),
-        zero_if_null("withdrawal_amt").alias("_wd"),
-        F.lit(1).alias("_n"),
-    )
-    # One shuffle by pair serves both the per-day sums and the running window.
-    partitions = int(cashier.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    daily = grid.unionByName(moves).repartition(partitions, *PAIR).groupBy(*PAIR, "balance_date").agg(
-        F.sum("_base").alias("_base"),
-        F.sum("_dep").alias("_dep"),
-        F.sum("_wd").alias("_wd"),
-        F.sum("_n").alias("_n"),
+        "_day",
+        "_dep",
+        "_wd",
+        F.sum(F.col("_dep") - F.col("_wd")).over(running).alias("_closing"),
+        F.when(F.lag("_day").over(by_day).isNull(), start).otherwise(F.col("_day")).alias("_from"),
+        F.coalesce(F.date_sub(F.lead("_day").over(by_day), 1), end).alias("_to"),
     )
-    w = Window.partitionBy(*PAIR).orderBy("balance_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    closing = F.col("_base") + F.sum(F.col("_dep") - F.col("_wd")).over(w)
-    extra = [(F.col("_n") > 0).alias("active")] if with_activity else []
-    return daily.select(
+    days = F.when(F.col("_from") <= F.col("_to"), F.sequence("_from", "_to"))
+    listed = spans.select("*", F.explode(days).alias("balance_date"))
+    moved = F.col("balance_date") == F.col("_day")
+    deposits, withdrawals = (F.when(moved, F.col(c)).otherwise(0) for c in ("_dep", "_wd"))
+    # Days before the pair's first movement have no balance yet.
+    closing = F.when(F.col("balance_date") >= F.col("_day"), F.col("_closing")).otherwise(0)
+    extra = [moved.alias("active")] if with_activity else []
+    return listed.select(
         *PAIR,
         "balance_date",
-        (closing - F.col("_dep") + F.col("_wd")).cast(BALANCE).alias("opening_balance"),
+        (closing - deposits + withdrawals).cast(BALANCE).alias("opening_balance"),
         closing.cast(BALANCE).alias("closing_balance"),
-        F.col("_dep").cast(MONEY_SUM).alias("deposit_amt"),
-        F.col("_wd").cast(MONEY_SUM).alias("withdrawal_amt"),
+        deposits.cast(MONEY_SUM).alias("deposit_amt"),
+        withdrawals.cast(MONEY_SUM).alias("withdrawal_amt"),
         *extra,
     )
 
@@ -337,3 +334,30 @@ def method_daily_flows(cashier: DataFrame) -> DataFrame:
 def payment_method_daily_flows(spark: SparkSession, source: str) -> DataFrame:
     """Daily deposits and withdrawals per payment method, with paying players."""
     return method_daily_flows(read_table(spark, source, "cashier"))
+
+
+def method_normal_form_flows(cashier: DataFrame) -> DataFrame:
+    """Daily flows per normal form of the payment method; null methods stay a group of their own."""
+    ship_package(cashier.sparkSession)
+    dated = cashier.where(F.col("summary_date").isNotNull())
+    # One row per player, day and spelling first, so busy accounts shrink before the join.
+    per_player = dated.groupBy("summary_date", "payment_method", "profile_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(zero_if_null("deposit_amt")).alias("deposits"),
+        F.sum(zero_if_null("withdrawal_amt")).alias("withdrawals"),
+    )
+    spellings = dated.select("payment_method").where(F.col("payment_method").isNotNull()).distinct()
+    forms = spellings.select("payment_method", spelling_normal_form("payment_method").alias("method"))
+    out = per_player.join(forms, "payment_method", "left").groupBy("summary_date", "method").agg(
+        F.size(F.collect_set("payment_method")).cast("bigint").alias("spellings"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count_distinct("profile_id").alias("players"),
+        F.sum("deposits").cast(MONEY_SUM).alias("deposits"),
+        F.sum("withdrawals").cast(MONEY_SUM).alias("withdrawals"),
+    )
+    return out.withColumn("net", (F.col("deposits") - F.col("withdrawals")).cast(BALANCE))
+
+
+def payment_method_normal_form_flows(spark: SparkSession, source: str) -> DataFrame:
+    """Daily deposits and withdrawals per payment method, with its spellings taken as one."""
+    return method_normal_form_flows(read_table(spark, source, "cashier"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regulus.config import ReportSettings
 from regulus.functions.dates import as_date
@@ -27,10 +26,7 @@ def deliver_report(
 ) -> DataFrame:
     day = as_date(report_date)
     store = store or default_store(spark, source, job)
-    deliver(spark, source, day, day, settings, store, jobs=[job])
-    written = spark.read.parquet(f"{store.tables}/{job}")
-    columns = [c for c in written.columns if c != "report_date"]
-    return written.where(F.col("report_date") == F.lit(day)).select(*columns)
+    return deliver(spark, source, day, day, settings, store, jobs=[job])[job].table.drop("report_date")
 
 
 def casino_summary_report(

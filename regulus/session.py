@@ -94,6 +94,7 @@ def ship_package(spark: SparkSession) -> None:
     on the cluster, it is zipped once per application into the shared
     folder and added to the context.
     """
+    import io
     import os
     import zipfile
 
@@ -102,15 +103,18 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_folder(spark)}/regulus/packages/{app}/regulus.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" not in local:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        sc.addPyFile(local)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    # Hadoop's file systems reach every shared folder that Spark itself can use.
+    path = sc._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/regulus/packages/{app}/regulus.zip")
+    filesystem = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = filesystem.create(path, True)
+    out.write(bytearray(packed.getvalue()))
+    out.close()
+    sc.addPyFile(filesystem.makeQualified(path).toString())
     _SHIPPED.add(app)

@@ -2,7 +2,8 @@
 
 A delivered file lives at
 ``<root>/Reports/<job folder>/<yyyy>/<MM_MonthName>/<yyyyMMdd>/<stem>_<NNN>_<yyyyMMdd>.xml``;
-archives sit beside the parts or in a ``Zip`` subfolder. A listing is any
+archives sit beside the parts, in a ``Zip`` subfolder, or (those of reruns) in
+a folder of ``Zip`` named for their first serial. A listing is any
 DataFrame with ``path``, ``modification_time`` and ``length`` (and optionally
 ``content``): the ``report_files`` table, or a scan of a report root with
 Spark's ``binaryFile`` source.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PATH_PATTERN = r"^(.*)/Reports/([^/]+)/([0-9]{4})/([0-9]{2})_([A-Za-z]+)/([0-9]{8})/((Zip)/)?([^/]+)$"
+PATH_PATTERN = r"^(.*)/Reports/([^/]+)/([0-9]{4})/([0-9]{2})_([A-Za-z]+)/([0-9]{8})/((Zip)/(?:[0-9]{3,}/)?)?([^/]+)$"
 REPORT_NAME = r"^(.+)_([0-9]{3,})_([0-9]{8})\.xml$"
 
 

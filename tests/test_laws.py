@@ -1,12 +1,14 @@
 """Laws between jobs, estimate bounds, spelling normal forms, plan shape, merges and streams."""
 
 import datetime as dt
+import os
 import unicodedata
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from regulus.functions.text import _normal_form
-from regulus.plans import audits, casino, fixed_odds, games, ledger, merges, registration
+from regulus.plans import audits, casino, delivered, fixed_odds, games, ledger, merges, registration
 from regulus.plans.bets import bet_legs_by_day
 from regulus.sources.tables import read_table
 from regulus.streaming import summaries
@@ -96,8 +98,8 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, small_source):
 
 def test_merge_replay_changes_nothing(spark, small_source, tmp_path):
     root = str(tmp_path / "merge")
-    first = rows_of(merges.casino_summary_incremental_merge(spark, small_source, root=root, max_steps=3).collect())
-    again = rows_of(merges.casino_summary_incremental_merge(spark, small_source, root=root, max_steps=3).collect())
+    first = rows_of(merges.casino_summary_incremental_merge(spark, small_source, root=root).collect())
+    again = rows_of(merges.casino_summary_incremental_merge(spark, small_source, root=root).collect())
     assert first == again
     whole = casino.casino_summary_range(spark, small_source, dt.date(1900, 1, 1), dt.date(2999, 1, 1))
     assert first == rows_of(whole.collect())
@@ -184,3 +186,86 @@ def test_merge_day_matches_day_by_day_rule(spark):
         return None
 
     assert got == [by_rule(d, l) for d, l in rows]
+
+
+def _source_with(spark, small_source, folder, name, rows) -> str:
+    """A source folder like the small one, in which one table holds ``rows``."""
+    os.makedirs(folder)
+    for entry in os.listdir(small_source):
+        if entry != f"{name}.parquet":
+            os.symlink(f"{small_source}/{entry}", f"{folder}/{entry}")
+    rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_casino_load_that_arrives_out_of_order(spark, small_source, tmp_path):
+    rows = spark.read.parquet(f"{small_source}/casino_kpi.parquet")
+    # Every third load stays away from the first merge, although later ones are there.
+    held_back = F.pmod(F.xxhash64("loaded_at"), F.lit(3)) == 0
+    partial = _source_with(spark, small_source, str(tmp_path / "partial"), "casino_kpi", rows.where(~held_back))
+    root = str(tmp_path / "merge")
+    merges.casino_summary_incremental_merge(spark, partial, root=root)
+    merged = merges.casino_summary_incremental_merge(spark, small_source, root=root)
+    whole = casino.casino_summary_range(spark, small_source, dt.date(1900, 1, 1), dt.date(2999, 1, 1))
+    assert rows_of(merged.collect()) == rows_of(whole.collect())
+
+
+def test_balance_snapshots_continue_across_calls(spark, small_source, tmp_path):
+    rows = spark.read.parquet(f"{small_source}/cashier.parquet")
+    early = rows.where(F.col("loaded_at") < F.lit(dt.datetime(2024, 1, 13, tzinfo=dt.timezone.utc)))
+    assert 0 < early.count() < rows.count()
+    before = _source_with(spark, small_source, str(tmp_path / "before"), "cashier", early)
+    root, day = str(tmp_path / "snap"), dt.timedelta(days=1)
+
+    def check(source, first, last):
+        snap = merges.balance_snapshot_merge(spark, source, first, last, root=root)
+        assert rows_of(snap.collect()) == rows_of(ledger.player_balances_as_of(spark, source, last).collect())
+
+    check(before, D - 5 * day, D - 3 * day)
+    # Rows dated up to D-3 arrive late, and the next call must take them in once.
+    check(small_source, D - 2 * day, D)
+    # A back-dated run starts from an older snapshot; the day after it continues from the new one.
+    check(small_source, D - 3 * day, D - 3 * day)
+    check(small_source, D - 2 * day, D - 2 * day)
+
+
+def test_activity_of_a_range_equals_daily_runs(spark, small_source):
+    cashier, players = (read_table(spark, small_source, name) for name in ("cashier", "player_dim"))
+    first = D - dt.timedelta(days=2)
+    together = ledger.activity_between(cashier, players, first, D)
+    for day in (first, D):
+        alone = ledger.activity_between(cashier, players, day, day)
+        same_day = together.where(F.col("report_date") == F.lit(day)).select(*alone.columns)
+        assert rows_of(same_day.collect()) == rows_of(alone.collect())
+
+
+def test_ledger_is_read_once_and_summed_before_its_shuffle(spark, small_source):
+    series = ledger.daily_balance_series(spark, small_source)
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "partial_sum" in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+def test_reissue_plan_lists_each_stale_report_once(spark, small_source):
+    plan = delivered.report_reissue_plan(spark, small_source).collect()
+    stale = delivered.stale_delivered_reports(spark, small_source).collect()
+    assert sorted((r.report_date, r.latest_file_time, r.late_rows) for r in plan) == sorted(
+        (r.report_date, r.latest_file_time, r.late_rows) for r in stale
+    )
+    serials = {(r.job, r.report_date): r.file_name for r in delivered.next_report_serials(
+        spark, small_source, first=dt.date(2023, 12, 1), last=dt.date(2024, 1, 31)).collect()}
+    assert plan and all(r.file_name == serials[r.job, r.report_date] for r in plan)
+
+
+def test_flows_per_normal_form_of_the_method(spark):
+    # Made-up rows: one method in three spellings, an empty and a null one.
+    day = dt.date(2024, 1, 15)
+    spelt = [(1, "Bank Transfer"), (1, "bank  transfer "), (2, "bank\ttransfer"), (2, "bank_transfer"), (None, ""), (3, None)]
+    rows = [(player, day, method, Decimal("2.00"), None) for player, method in spelt]
+    frame = spark.createDataFrame(
+        rows, "profile_id long, summary_date date, payment_method string, deposit_amt decimal(18,2), withdrawal_amt decimal(18,2)"
+    )
+    got = {r.method: (r.spellings, r.rows, r.players, r.net) for r in ledger.method_normal_form_flows(frame).collect()}
+    assert got == {
+        "bank transfer": (3, 3, 2, 6), "bank_transfer": (1, 1, 1, 2), "": (1, 1, 0, 2), None: (0, 1, 1, 2),
+    }
