@@ -10,8 +10,9 @@ as they share members.
 2. Registers are banded four by four. Classes that agree in a band share a
    bucket. In each bucket the class that meets most others is the hub, and
    all others are compared with the hub only, never all with all.
-3. Classes that stay apart from their bucket's hub get their best partners
-   within the bucket, by estimated similarity.
+3. Classes outside their bucket's largest component are compared with all of
+   the bucket's other components by sketch, block by block. The likeliest partners are
+   tried first; whatever stays apart after that tries all its likely partners.
 4. Each candidate pair's similarity is estimated from the two sketches by
    maximum likelihood. Pairs that may reach the threshold are confirmed on the
    full sets, and the confirmed links are joined to components.
@@ -44,9 +45,14 @@ TOP = 2**16 - 2
 # An estimate is off by 0.04 or so; pairs estimated this far below the threshold aren't confirmed.
 MARGIN = 0.15
 
-# Classes of one bucket that are compared by sketch in one task, and partners proposed for each.
-GROUP = 2000
-PARTNERS = 3
+# Registers that agree between two sets worth estimating. At the threshold it is 96 on average, give or take 5.
+LIKELY = (SIMILAR_PERCENT / 100 - MARGIN) * REGISTERS
+
+# A large bucket is compared in blocks of so many classes a side.
+BLOCK = 2000
+
+# Partners tried for each class in the first pass (most classes need no more) and in the second: all.
+PASSES = (3, None)
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -151,17 +157,49 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else [], pa.bool_())
 
 
-def _best_partners(group: pd.DataFrame) -> pd.DataFrame:
-    """For every class, the likeliest partners in the group that belong to another component."""
-    ids, component = group["id"].to_numpy(), group["component"].to_numpy()
-    sketch = _sketches(group["sketch"])
-    found = []
-    for k in range(len(ids)):
-        agree = np.where(component != component[k], (sketch == sketch[k]).sum(1), -1)
-        # a class of the group's largest component needn't look: the others look at it
-        best = np.argpartition(-agree, min(PARTNERS, len(ids) - 1))[:PARTNERS]
-        found += [(min(ids[k], ids[j]), max(ids[k], ids[j])) for j in best if agree[j] > 0]
-    return pd.DataFrame(found, columns=["a", "b"])
+def _partners(most: int | None):
+    """A function of one block that pairs each asking class with likely classes of other components, the likeliest first."""
+
+    def pairs(block: pd.DataFrame) -> pd.DataFrame:
+        asking, others = block[block["asks"]], block[~block["asks"]]
+        found: list[tuple[int, int]] = []
+        if len(asking) and len(others):
+            ids, component, sketch = others["id"].to_numpy(), others["component"].to_numpy(), _sketches(others["sketch"])
+            for one, own, values in zip(asking["id"], asking["component"], _sketches(asking["sketch"])):
+                agree = np.where(component != own, (sketch == values).sum(1), 0)
+                near = np.flatnonzero(agree >= LIKELY)
+                near = near[np.argsort(-agree[near], kind="stable")][:most]
+                found += [(min(one, other), max(one, other)) for other in ids[near]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return pairs
+
+
+def _across_components(members: DataFrame, components: DataFrame, classes: DataFrame, most: int | None) -> DataFrame:
+    """Likely pairs ``a``, ``b`` that share a bucket but no component yet.
+
+    One side of such a pair is outside the bucket's largest component, so only
+    those classes ask. Each block of them meets each block of the bucket.
+    """
+    placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("component"))
+    counts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    buckets = counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    buckets = buckets.filter(F.col("size") > F.col("main.n")).select(
+        "bucket", F.col("main.component").alias("main"), blocks(F.col("size") - F.col("main.n")).alias("rows"), blocks(F.col("size")).alias("columns")
+    )
+    apart = placed.join(buckets, "bucket").join(classes.select("id", "sketch"), "id")
+    one_of = lambda n: F.pmod(F.xxhash64("id", "bucket"), F.col(n)).cast("int")
+    each_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = [
+        side.select("bucket", row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"), "id", "component", "sketch")
+        for side, asks, row, column in (
+            (apart.filter("component != main"), True, one_of("rows"), each_of("columns")),
+            (apart, False, each_of("rows"), one_of("columns")),
+        )
+    ]
+    found = sides[0].unionByName(sides[1]).groupBy("bucket", "row", "column").applyInPandas(_partners(most), "a long, b long")
+    return found.distinct().checkpoint()
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -200,15 +238,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hubs = members.join(meets, "id").groupBy("bucket").agg(F.max(F.struct("meets", -F.col("id"))).alias("hub"))
     hubs = hubs.select("bucket", (-F.col("hub.col2")).alias("hub"))
     spokes = members.join(hubs, "bucket").filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    links = _confirmed(spokes.distinct(), classes, texts)
-
-    found = connected_components(links)
-    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    apart = placed.filter("size > 2").join(mixed_buckets, "bucket").join(classes.select("id", "sketch"), "id")
-    part = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("size") / GROUP))
-    partners = apart.withColumn("part", part).groupBy("bucket", "part").applyInPandas(_best_partners, "a long, b long").distinct()
-    links = links.unionByName(_confirmed(partners.join(spokes.distinct(), ["a", "b"], "left_anti"), classes, texts))
+    tried = spokes.distinct().checkpoint()
+    links = _confirmed(tried, classes, texts)
+    members = members.filter("size > 2").select("id", "bucket")
+    for most in PASSES:
+        pairs = _across_components(members, connected_components(links), classes, most).join(tried, ["a", "b"], "left_anti")
+        links = links.unionByName(_confirmed(pairs, classes, texts))
+        tried = tried.unionByName(pairs)
 
     linked = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("class").alias("b"))))
     return sketched.select("id", "n").join(linked.withColumnRenamed("node", "id"), "id", "left").select(
