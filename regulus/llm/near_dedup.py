@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,21 +157,43 @@ def similar(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _partners(most: int | None):
-    """A function of one block that pairs each asking class with likely classes of other components, the likeliest first."""
+    """A function that pairs the asking classes of each block with likely ones of other components, the likeliest first.
 
-    def pairs(block: pd.DataFrame) -> pd.DataFrame:
-        asking, others = block[block["asks"]], block[~block["asks"]]
-        found: list[tuple[int, int]] = []
-        if len(asking) and len(others):
-            ids, component, sketch = others["id"].to_numpy(), others["component"].to_numpy(), _sketches(others["sketch"])
-            for one, own, values in zip(asking["id"], asking["component"], _sketches(asking["sketch"])):
-                agree = np.where(component != own, (sketch == values).sum(1), 0)
-                near = np.flatnonzero(agree >= LIKELY)
-                near = near[np.argsort(-agree[near], kind="stable")][:most]
-                found += [(min(one, other), max(one, other)) for other in ids[near]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    Rows come sorted by block. The last block of a batch may go on in the next one, so it waits.
+    """
 
-    return pairs
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        block, ids, component, asks = (rows[name].to_numpy() for name in ("block", "id", "component", "asks"))
+        sketch = _sketches(rows["sketch"].to_pylist())
+        low, high = [], []
+        edges = np.flatnonzero(np.diff(block)) + 1
+        for here in np.split(np.arange(len(block)), edges):
+            asking, others = here[asks[here]], here[~asks[here]]
+            # One register after the other for all classes at once: sums of bytes, as there are 128 at most.
+            columns = np.ascontiguousarray(sketch[others].T)
+            for k in asking:
+                agree = (columns == sketch[k][:, None]).view(np.uint8).sum(0, dtype=np.uint8)
+                near = np.flatnonzero((agree >= LIKELY) & (component[others] != component[k]))
+                near = near[np.argsort(-agree[near].astype(int), kind="stable")][:most]
+                low.append(np.minimum(ids[k], ids[others[near]]))
+                high.append(np.maximum(ids[k], ids[others[near]]))
+        columns = [pa.array(np.concatenate(side) if side else [], pa.int64()) for side in (low, high)]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+    def all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if len(batch):
+                rows = pa.Table.from_batches([*waiting, batch])
+                block = rows["block"].to_numpy()
+                complete = int(np.searchsorted(block, block[-1]))
+                if complete:
+                    yield pairs(rows.slice(0, complete))
+                waiting = rows.slice(complete).to_batches()
+        if waiting:
+            yield pairs(pa.Table.from_batches(waiting))
+
+    return all_pairs
 
 
 def _across_components(members: DataFrame, components: DataFrame, classes: DataFrame, most: int | None) -> DataFrame:
@@ -193,12 +214,14 @@ def _across_components(members: DataFrame, components: DataFrame, classes: DataF
     each_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sides = [
         side.select("bucket", row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"), "id", "component", "sketch")
+        .select(F.xxhash64("bucket", "row", "column").alias("block"), "id", "component", "asks", "sketch")
         for side, asks, row, column in (
             (apart.filter("component != main"), True, one_of("rows"), each_of("columns")),
             (apart, False, each_of("rows"), one_of("columns")),
         )
     ]
-    found = sides[0].unionByName(sides[1]).groupBy("bucket", "row", "column").applyInPandas(_partners(most), "a long, b long")
+    blocked = sides[0].unionByName(sides[1]).repartition("block").sortWithinPartitions("block")
+    found = blocked.mapInArrow(_partners(most), "a long, b long")
     return found.distinct().checkpoint()
 
 
