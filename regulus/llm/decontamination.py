@@ -120,6 +120,7 @@ def suspects(documents: DataFrame, items: DataFrame) -> DataFrame:
         .join(theirs, "gram")
         .select("doc_id", "item_id", "at", F.explode("windows").alias("window"))
         .select("doc_id", (F.col("at") - F.col("window.back")).alias("start"), "item_id", "window.window")
+        .filter("start >= 0")  # a window that would start before the document can't lie in it
     )
     short = items.select("item_id", words.alias("window")).filter(F.size("window") < WINDOW)
     short = short.withColumn("length", F.size("window")).withColumn("gram", F.xxhash64(*_run(F.transform("window", F.lower), F.lit(0), WINDOW)))

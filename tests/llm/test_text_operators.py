@@ -201,6 +201,15 @@ def test_benchmark_windows_match_brute_force(spark, rows, documents):
     assert by_id(decontamination.contamination(documents, spark.createDataFrame(items, "item_id long, text string"))) == expected
 
 
+def test_documents_may_begin_inside_a_benchmark_item(spark):
+    words = say(random.Random(11), 40).split()
+    texts = [(start, " ".join(words[start:])) for start in range(12)]
+    texts.append((12, " ".join(words[3:12]) + " and on it goes in other words"))
+    item = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = by_id(decontamination.contamination(spark.createDataFrame(texts, "doc_id long, text string"), item))
+    assert found == {start: (40 - start, 40 - start, ["1"]) for start in range(12)} | {12: (16, 0, [])}
+
+
 def test_votes_separate_held_out_texts():
     rng = random.Random(3)
     good = [say(rng, 80) for _ in range(60)]
