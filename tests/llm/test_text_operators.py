@@ -134,6 +134,20 @@ def test_shared_passages_are_found(documents):
     assert (min(r.first_word for r in passage), max(r.end_word for r in passage)) == (40, 100)
 
 
+def passages_found(spark, pairs):
+    """Indexes of the pairs (passage, its copy) that are found when each side stands in a text of its own, of other words."""
+    other = lambda k: " ".join(f"w{k}x{i}" for i in range(40))
+    texts = [(k + side * len(pairs), f"{other(2 * k + side)} {pair[side]} {other(-2 * k - side - 1)}") for k, pair in enumerate(pairs) for side in (0, 1)]
+    found = fuzzy_passages.shared_passages(spark.createDataFrame(texts, "id long, text string")).collect()
+    assert all(row.id - row.other == len(pairs) for row in found)
+    return {row.other for row in found}
+
+
+def test_exact_passages_are_found_whatever_the_distance_of_their_seeds(spark):
+    passages = [" ".join(f"p{k}x{i}" for i in range(51 + k % 17)) for k in range(1700)]
+    assert passages_found(spark, [(passage, passage) for passage in passages]) == set(range(1700))
+
+
 def test_best_chain_rises_in_both_texts():
     line = [(k, k + 100) for k in range(0, 60, 6)]
     assert fuzzy_passages.chain(line + [(30, 5), (31, 900)])[0] == line
