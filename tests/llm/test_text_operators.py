@@ -148,6 +148,21 @@ def test_exact_passages_are_found_whatever_the_distance_of_their_seeds(spark):
     assert passages_found(spark, [(passage, passage) for passage in passages]) == set(range(1700))
 
 
+def test_short_passages_are_found(spark):
+    passages = [" ".join(f"p{k}x{i}" for i in range(25 + k % 11)) for k in range(330)]
+    assert passages_found(spark, [(passage, passage) for passage in passages]) == set(range(330))
+
+
+def test_edited_passages_are_found(spark):
+    rng, pairs = random.Random(2), []
+    for k in range(900):
+        words = [f"p{k}x{i}" for i in range(60)]
+        changed = set(rng.sample(range(60), (3, 6, 12)[k % 3]))
+        pairs.append((" ".join(words), " ".join(f"c{k}x{i}" if i in changed else word for i, word in enumerate(words))))
+    found = Counter(k % 3 for k in passages_found(spark, pairs))
+    assert found[0] >= 297 and found[1] >= 285 and found[2] >= 195
+
+
 def test_best_chain_rises_in_both_texts():
     line = [(k, k + 100) for k in range(0, 60, 6)]
     assert fuzzy_passages.chain(line + [(30, 5), (31, 900)])[0] == line
