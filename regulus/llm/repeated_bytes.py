@@ -12,6 +12,8 @@ finds the same bytes from a small sample of each text:
    with them. Of exact copies, one goes on; the others are repeats by definition.
 3. The stretches of text under the remaining marks are brought together by
    mark. All their 200-byte strings are compared there.
+4. A mark with too many strings for one task, such as a footer's, is spread over
+   many. Its strings' hashes are counted across them and joined to their places.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ LENGTH = 200
 GRAM = 64
 FRAME = LENGTH - GRAM + 1
 
-# Strings that are compared at once in a task, unless a single mark has more.
+# Strings that are compared at once in a task, about. Marks that may have more are spread over many tasks.
 COMPARED = 4_000_000
 
 
@@ -80,48 +83,72 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text under each wanted mark, with the place where it starts."""
     for batch in batches:
-        ids, wanted, row = batch.column(0).to_numpy(False), batch.column(2), 0
+        ids, wanted, crowded, row = batch.column(0).to_numpy(False), batch.column(2), batch.column(3), 0
         for data, bounds in chunks(batch.column(1)):
             start, text, mark = marks(data, bounds)
             first = _runs(text, mark)
             last = np.append(first[1:], len(text)) - 1
-            chosen = np.zeros(len(first), bool)
+            chosen, spread = np.zeros(len(first), bool), np.zeros(len(first), bool)
             edges = np.searchsorted(text[first], np.arange(len(bounds)))
             for k in range(len(bounds) - 1):
                 here = slice(edges[k], edges[k + 1])
                 chosen[here] = np.isin(mark[first[here]].view(np.int64), wanted[row + k].values.to_numpy())
-            first, last = first[chosen], last[chosen]
+                spread[here] = np.isin(mark[first[here]].view(np.int64), crowded[row + k].values.to_numpy())
+            first, last, spread = first[chosen], last[chosen], spread[chosen]
             raw = data.tobytes()
             pieces = [raw[a : b + LENGTH] for a, b in zip(start[first], start[last])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mark[first].view(np.int64)), pa.array(ids[row + text[first]]), pa.array(start[first] - bounds[text[first]]), pa.array(pieces, pa.binary())],
-                ["mark", "id", "start", "piece"],
+                [pa.array(mark[first].view(np.int64)), pa.array(ids[row + text[first]]), pa.array(start[first] - bounds[text[first]]), pa.array(pieces, pa.binary()), pa.array(spread)],
+                ["mark", "id", "start", "piece", "crowded"],
             )
             row += len(bounds) - 1
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches' strings that occur twice or more, as byte ranges; rows come sorted by mark."""
+    """The stretches' strings that occur twice or more, as byte ranges; rows come sorted by mark.
 
-    def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        found = pa.Table.from_batches(rows).combine_chunks()
-        ids, starts = found["id"].to_numpy(), found["start"].to_numpy()
+    A crowded mark's strings are in other tasks too. What repeats within a batch is known at once; each of the
+    batch's different strings also comes out once with its hash (``string``), to be counted across tasks.
+    """
+
+    def strings_of(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, offset and hash of every string."""
         pieces = found["piece"].to_pylist()
         size = np.array([len(piece) for piece in pieces], np.int64)
         hashes = substring_hashes(np.frombuffer(b"".join(pieces), np.uint8), LENGTH)
         count = size - LENGTH + 1
         piece = np.repeat(np.arange(len(size)), count)
         offset = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
-        twice, _ = repeats(np.zeros(len(piece), np.int64), hashes[(np.cumsum(size) - size)[piece] + offset])
+        return piece, offset, hashes[(np.cumsum(size) - size)[piece] + offset]
+
+    def ranges(ids: np.ndarray, low: np.ndarray, high: np.ndarray, strings: np.ndarray | None = None) -> pa.RecordBatch:
+        hashes = pa.nulls(len(ids), pa.int64()) if strings is None else pa.array(strings.view(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(low), pa.array(high), hashes], ["id", "low", "high", "string"])
+
+    def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = pa.Table.from_batches(rows).combine_chunks()
+        ids, starts = found["id"].to_numpy(), found["start"].to_numpy()
+        piece, offset, hashes = strings_of(found)
+        twice, _ = repeats(np.zeros(len(piece), np.int64), hashes)
         piece, offset = piece[twice], offset[twice]
         first = _runs(piece, offset - np.arange(len(piece)))
         last = np.append(first[1:], len(piece)) - 1 if len(first) else first
         low, high = starts[piece[first]] + offset[first], starts[piece[last]] + offset[last] + LENGTH
-        return pa.RecordBatch.from_arrays([pa.array(ids[piece[first]]), pa.array(low), pa.array(high)], ["id", "low", "high"])
+        return ranges(ids[piece[first]], low, high)
 
     held: list[pa.RecordBatch] = []
     strings = 0
     for batch in batches:
+        crowded = batch.filter(batch.column(4))
+        if len(crowded):
+            yield compare([crowded])
+            some = pa.Table.from_batches([crowded])
+            piece, offset, hashes = strings_of(some)
+            _, again = repeats(np.zeros(len(piece), np.int64), hashes)
+            piece, offset, hashes = piece[~again], offset[~again], hashes[~again]
+            low = some["start"].to_numpy()[piece] + offset
+            yield ranges(some["id"].to_numpy()[piece], low, low + LENGTH, hashes)
+        batch = batch.filter(pc.invert(batch.column(4)))
         mark = batch.column(0).to_numpy(False)
         if held and strings > COMPARED:
             # what belongs to the last mark held must stay together with it
@@ -150,11 +177,12 @@ def cut(text: str | None, low: list[int], high: list[int]) -> tuple[bytes, int,
     return rest, len(data) - len(rest), runs
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
+def repeated_ranges(texts: DataFrame, compared: int = COMPARED) -> DataFrame:
     """Byte ranges ``low`` to ``high`` to remove per ``id``, as arrays; ids must be unique and not null.
 
     Texts without any, null ones included, are absent. The result isn't written:
-    joined to the same texts by id, it shares their shuffle.
+    joined to the same texts by id, it shares their shuffle. Marks that may have
+    more than ``compared`` strings are spread over many tasks.
     """
     spark = texts.sparkSession
     shared_folder(spark)
@@ -167,10 +195,17 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     folder = run_folder(spark, "marks")
     texts.mapInArrow(_marks, "id long, mark long, n long").write.parquet(folder)
     marked = spark.read.parquet(folder).join(copies.filter("id != first").select("id"), "id", "left_anti")
-    shared = marked.groupBy("mark").agg(F.sum("n").alias("n")).filter("n > 1").select("mark")
-    wanted = marked.join(shared, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    stretches = texts.join(wanted, "id").select("id", "text", "marks").mapInArrow(_stretches, "mark long, id long, start long, piece binary")
-    ranges = stretches.repartition("mark").sortWithinPartitions("mark").mapInArrow(_repeated, "id long, low long, high long")
+    # Each place of a marked hash lies in as many strings as a frame is wide, at most.
+    shared = marked.groupBy("mark").agg(F.sum("n").alias("n")).filter("n > 1").select("mark", (F.col("n") * FRAME > compared).alias("crowded"))
+    wanted = marked.join(shared, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"), F.collect_set(F.when(F.col("crowded"), F.col("mark"))).alias("crowded"))
+    stretches = texts.join(wanted, "id").select("id", "text", "marks", "crowded").mapInArrow(_stretches, "mark long, id long, start long, piece binary, crowded boolean")
+    together = stretches.repartition("mark", F.when(F.col("crowded"), F.col("id"))).sortWithinPartitions("mark")
+    folder = run_folder(spark, "ranges")
+    together.mapInArrow(_repeated, "id long, low long, high long, string long").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    strings = found.filter("string is not null")
+    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
+    ranges = found.filter("string is null").drop("string").unionByName(strings.join(again, "string").drop("string"))
     ranges = ranges.unionByName(copies.select("id", F.lit(0).cast("bigint").alias("low"), F.col("size").cast("bigint").alias("high")))
     ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     return ranges.select("id", F.col("ranges.low").alias("low"), F.col("ranges.high").alias("high"))

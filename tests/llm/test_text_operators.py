@@ -90,7 +90,8 @@ def test_url_rules(spark):
     assert found[68][2:] == (None, "block")
 
 
-def test_repeated_bytes_match_brute_force(spark, rows, documents):
+@pytest.mark.parametrize("compared", [repeated_bytes.COMPARED, 1000, 0])
+def test_repeated_bytes_match_brute_force(spark, rows, documents, compared):
     kept = [(i, (text or "").encode()) for i, text, *_ in rows if text is None or len(text) < 50_000]
     places = defaultdict(list)
     for i, data in kept:
@@ -101,7 +102,7 @@ def test_repeated_bytes_match_brute_force(spark, rows, documents):
         for i, k in found if len(found) > 1 else ():
             gone[i][k : k + 200] = b"\1" * 200
     texts = documents.filter("doc_id != 6").select(F.col("doc_id").alias("id"), "text")
-    ranges = by_id(repeated_bytes.repeated_ranges(texts))
+    ranges = by_id(repeated_bytes.repeated_ranges(texts, compared))
     for i, data in kept:
         rest, removed, _ = repeated_bytes.cut(data.decode(), *ranges.get(i, ([], [])))
         assert (rest, removed) == (bytes(b for b, g in zip(data, gone[i]) if not g), sum(gone[i]))
