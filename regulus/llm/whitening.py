@@ -16,7 +16,6 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,26 +81,21 @@ def scatter(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of a task's rows: ``i`` and ``j`` name the dimensions; -1 stands for the constant one."""
-    totals = {}
+    """Sums of a task's rows: ``i`` and ``j`` name the dimensions, and i = -1 stands for the sum of j alone."""
+    sums = products = 0
     for batch in batches:
-        lengths = pc.list_value_length(batch["x"])
-        for length in pc.unique(lengths).to_pylist():
-            rows = _matrix(batch["x"].filter(pc.equal(lengths, length)))
-            for first in range(0, len(rows), BLOCK_ROWS):
-                block = rows[first : first + BLOCK_ROWS]
-                count, sums, products = totals.get(length, (0, 0, 0))
-                more_sums, more_products = scatter(block)
-                totals[length] = count + len(block), sums + more_sums, products + more_products
-    for length, (count, sums, products) in totals.items():
-        upper = np.triu_indices(length)
-        i = np.concatenate([[-1], np.full(length, -1), upper[0]])
-        j = np.concatenate([[-1], np.arange(length), upper[1]])
-        total = [Decimal(int(value)) for value in [count, *sums, *products[upper]]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(i), length), pa.int32()), pa.array(i, pa.int32()), pa.array(j, pa.int32()), pa.array(total, pa.decimal128(38, 0))],
-            names=["length", "i", "j", "total"],
-        )
+        rows = _matrix(batch["x"]) if batch.num_rows else []
+        for first in range(0, len(rows), BLOCK_ROWS):
+            more_sums, more_products = scatter(rows[first : first + BLOCK_ROWS])
+            sums, products = sums + more_sums, products + more_products
+    if isinstance(sums, int):
+        return
+    upper = np.triu_indices(len(sums))
+    i, j = np.concatenate([np.full(len(sums), -1), upper[0]]), np.concatenate([np.arange(len(sums)), upper[1]])
+    total = [Decimal(int(value)) for value in [*sums, *products[upper]]]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(i, pa.int32()), pa.array(j, pa.int32()), pa.array(total, pa.decimal128(38, 0))], names=["i", "j", "total"]
+    )
 
 
 @dataclass(frozen=True)
@@ -118,18 +112,12 @@ class Whitening:
 def fit(numbers: DataFrame) -> Whitening | None:
     """Fit on every vector of ``x`` of the most frequent length (of several, the longest). None without vectors."""
     ship_package(numbers.sparkSession)
-    found = (
-        numbers.select("x")
-        .mapInArrow(_task_sums, "length int, i int, j int, total decimal(38,0)")
-        .groupBy("length", "i", "j")
-        .agg(F.sum("total").cast("decimal(38,0)").alias("total"))
-    )
-    counts = found.filter("i = -1 and j = -1").select("total", "length")
-    best = counts.orderBy(F.desc("total"), F.desc("length")).first()
+    best = numbers.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
     if best is None:
         return None
-    n, length = int(best.total), best.length
-    totals = found.filter((F.col("length") == length) & (F.col("j") >= 0)).collect()
+    n, length = best["count"], best.length
+    found = numbers.filter(F.size("x") == length).select("x").mapInArrow(_task_sums, "i int, j int, total decimal(38,0)")
+    totals = found.groupBy("i", "j").agg(F.sum("total").cast("decimal(38,0)").alias("total")).collect()
     sums = np.zeros(length, object)
     for row in totals:
         if row.i < 0:
