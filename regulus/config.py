@@ -11,6 +11,8 @@ XSI_NAMESPACE = "http://www.w3.org/2001/XMLSchema-instance"
 
 # Header attribute spellings of earlier deliveries, for receivers that still expect them.
 LEGACY_ATTRIBUTE_NAMES = {"operatorId": "operatiorId", "partitionId": "partionId", "reportId": "reportid"}
+# Namespace declarations as those deliveries spelled them, without the colon.
+LEGACY_NAMESPACE_NAMES = {"xmlns:rri": "xmlnsrri", "xmlns:xsi": "xmlnsxsi"}
 
 # Byte cap of one XML part file (64 MiB).
 PART_CAP_BYTES = 67_108_864

@@ -149,7 +149,7 @@ def planned_serials(
 def job_table(
     spark: SparkSession, source: str, job: Job, first: dt.date, last: dt.date
 ) -> DataFrame:
-    """The job's report rows for every day of the range, with a ``report_date`` column."""
+    """The job's report rows for every day from ``first`` to ``last``, with a ``report_date`` column."""
     if job.name == "casino":
         table = casino_summary_between(read_table(spark, source, "casino_kpi"), first, last)
         return table.withColumn("report_date", F.col("summary_date"))
@@ -309,17 +309,17 @@ def deliver_job(
     spark: SparkSession,
     source: str,
     job: Job,
-    first: dt.date,
-    last: dt.date,
+    dates: list[dt.date],
     settings: ReportSettings,
     store: DeliveryStore,
     serials: DataFrame,
     run_key: str,
 ) -> Delivery:
-    dates = day_range(first, last)
-    table = report_table_of_run(
-        spark, store, job, job_table(spark, source, job, first, last), first, last, run_key
-    )
+    first, last = min(dates), max(dates)
+    rows = job_table(spark, source, job, first, last)
+    if len(dates) <= (last - first).days:
+        rows = rows.where(F.col("report_date").isin(dates))
+    table = report_table_of_run(spark, store, job, rows, first, last, run_key)
     rendered = render_documents(spark, job, table, dates, settings, serials, store.root)
     meta = write_files(rendered)
     parts_path = f"{store.tables}/parts/run={run_key}/job={job.name}"
@@ -372,18 +372,34 @@ def deliver(
     start, part files and archives are rewritten identically, and the
     manifest rows of the run replace those of its earlier attempt.
     """
+    chosen = {name: day_range(first, last) for name in (jobs or JOB_ORDER)}
+    return deliver_chosen(spark, source, chosen, settings, store, run_id)
+
+
+def deliver_chosen(
+    spark: SparkSession,
+    source: str,
+    chosen: dict[str, list[dt.date]],
+    settings: ReportSettings | None = None,
+    store: DeliveryStore | None = None,
+    run_id: str | None = None,
+) -> dict[str, Delivery]:
+    """Deliver each job for the days listed for it, all in one run (see :func:`deliver`)."""
+    chosen = {name: sorted(set(dates)) for name, dates in chosen.items() if dates}
+    if not chosen:
+        return {}
     settings = settings or ReportSettings()
     store = store or default_store(spark, source, "delivery")
-    chosen = [JOBS[name] for name in (jobs or JOB_ORDER)]
-    run_key = run_id or f"{first:%Y%m%d}-{last:%Y%m%d}-{uuid.uuid4().hex}"
+    days = sorted(set().union(*chosen.values()))
+    run_key = run_id or f"{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}-{uuid.uuid4().hex}"
     # Serials are planned for all four jobs, so a run resumed with other jobs keeps them.
-    serials = planned_serials(spark, store, [JOBS[j] for j in JOB_ORDER], day_range(first, last), run_key)
+    serials = planned_serials(spark, store, [JOBS[j] for j in JOB_ORDER], days, run_key)
     # The jobs are independent: submit them from threads so their Spark jobs run side by side.
     with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", FILE_BATCH_ROWS):
         with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
             futures = {
-                job.name: pool.submit(deliver_job, spark, source, job, first, last, settings, store, serials, run_key)
-                for job in chosen
+                name: pool.submit(deliver_job, spark, source, JOBS[name], dates, settings, store, serials, run_key)
+                for name, dates in chosen.items()
             }
             return {name: future.result() for name, future in futures.items()}
 
