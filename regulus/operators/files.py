@@ -64,6 +64,20 @@ def write_bytes(path: str, data: bytes, replace: bool = False) -> int:
     return len(data)
 
 
+def read_bytes(path: str) -> bytes:
+    filesystem, local = _filesystem(path)
+    with filesystem.open_input_stream(local) as f:
+        return f.read()
+
+
+def list_names(folder: str) -> list[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    from pyarrow import fs
+
+    filesystem, local = _filesystem(folder)
+    return [info.base_name for info in filesystem.get_file_info(fs.FileSelector(local, allow_not_found=True))]
+
+
 def write_files(
     rows: DataFrame, path_col: str = "path", content_col: str = "content", replace: bool = False
 ) -> DataFrame:

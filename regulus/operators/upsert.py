@@ -1,22 +1,32 @@
-"""Upsert rows into a Parquet table by key.
-
-The merged table is the existing rows whose key is not updated plus the
-updates. It is checkpointed to the shared folder (cutting its lineage to the
-old files) before it replaces the table, so the overwrite never reads the
-files it is replacing. With ``partition_col``, only the partitions that the
-updates touch are read and rewritten (dynamic partition overwrite), so a
-merge costs the size of the touched days, not of the whole history.
+"""Tables that are updated by key, one version after the other.
+
+A table is a folder. Its rows lie in parts: one per value of a partition column,
+or a fixed number of key buckets. An update reads and rewrites only the parts it
+touches, into a new data folder. Then a small version file names the folder of
+every part. Readers take the newest version file, which appears whole or not at
+all. So a writer that stops part-way leaves the table as it was, and one that
+runs beside another fails instead of undoing the other's work.
+
+Data folders of earlier versions stay until the table's owner removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from regulus.operators.files import list_names, read_bytes, write_bytes
 from regulus.session import shared_folder
 
+PART = "_part"
+#: Parts of a table without a partition column. The number is fixed when the table is first written.
+BUCKETS = 16
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -31,6 +41,33 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _newest(path: str) -> tuple[int, dict]:
+    """Number and content of the newest version; 0 for a table that was never written."""
+    numbers = [int(name[:-5]) for name in list_names(f"{path}/_versions") if name.endswith(".json")]
+    if not numbers:
+        return 0, {"schema": None, "buckets": None, "parts": {}}
+    return max(numbers), json.loads(read_bytes(f"{path}/_versions/{max(numbers):08d}.json"))
+
+
+def _read_parts(spark: SparkSession, path: str, version: dict, parts: list[str]) -> DataFrame:
+    schema = T.StructType.fromJson(version["schema"])
+    folders = [f"{path}/{version['parts'][part]}" for part in parts if part in version["parts"]]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_current(spark: SparkSession, path: str, partitions: list | None = None) -> DataFrame | None:
+    """The newest version of a table, or None before its first. ``partitions`` limits it to these partition values."""
+    number, version = _newest(path)
+    if not number:
+        return None
+    parts = list(version["parts"]) if partitions is None else [_part_name(value) for value in partitions]
+    return _read_parts(spark, path, version, parts)
+
+
+def _part_name(value) -> str:
+    return "none" if value is None else str(value)
+
+
 def _same_key(keys: list[str]):
     return reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys])
 
@@ -41,24 +78,42 @@ def upsert(
     updates: DataFrame,
     keys: list[str],
     partition_col: str | None = None,
+    combine: list[Column] | None = None,
 ) -> DataFrame:
     """Replace rows of the table at ``path`` whose ``keys`` appear in ``updates``; add the rest.
 
-    Keys compare null-safely (a null key is a key like any other). Returns
-    the table as read back after the merge.
+    With ``combine``, old and new rows of a key become one row of these
+    aggregates instead. Keys compare null-safely (a null key is a key like any
+    other). ``partition_col`` is a date or a number; its values name the parts.
+    Returns the table as it is after the merge.
     """
     shared_folder(spark)
     columns = updates.columns
-    current = read_or_empty(spark, path, updates.schema).select(*columns)
-    if partition_col is not None:
-        touched = updates.select(partition_col).distinct()
-        current = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
-    kept = current.alias("o").join(updates.alias("u"), _same_key(keys), "left_anti").select(
-        *[F.col(f"o.{c}") for c in columns]
-    )
-    merged = kept.unionByName(updates.select(*columns)).checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
+    number, version = _newest(path)
+    buckets = version["buckets"] or BUCKETS
     if partition_col is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
-    writer.parquet(path)
-    return spark.read.schema(updates.schema).parquet(path).select(*columns)
+        part = F.coalesce(F.col(partition_col).cast("string"), F.lit("none"))
+    else:
+        part = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+    # Read several times below, and perhaps derived from the table itself.
+    updates = updates.withColumn(PART, part).checkpoint()
+    # One value per day or bucket.
+    touched = [row[0] for row in updates.select(PART).distinct().collect()]
+    merged = updates
+    if any(name in version["parts"] for name in touched):
+        current = _read_parts(spark, path, version, touched).select(*columns).withColumn(PART, part)
+        if combine is None:
+            current = current.alias("o").join(updates.alias("u"), _same_key(keys), "left_anti").select("o.*")
+        merged = current.unionByName(updates)
+    if combine is not None:
+        merged = merged.groupBy(PART, *keys).agg(*combine).select(*columns, PART)
+    data = f"_data/{uuid.uuid4().hex}"
+    if touched:
+        merged.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/{data}")
+    version = {
+        "schema": merged.drop(PART).schema.jsonValue(),
+        "buckets": buckets,
+        "parts": version["parts"] | {name: f"{data}/{PART}={name}" for name in touched},
+    }
+    write_bytes(f"{path}/_versions/{number + 1:08d}.json", json.dumps(version).encode())
+    return _read_parts(spark, path, version, list(version["parts"]))

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from regulus.functions.dates import as_date, day_range
 from regulus.functions.money import zero_if_null
-from regulus.operators.upsert import read_or_empty, table_exists, upsert
+from regulus.operators.upsert import read_current, read_or_empty, table_exists, upsert
 from regulus.plans import defaults
 from regulus.plans.casino import SUMMARY_COLUMNS, summarize_casino
 from regulus.plans.ledger import PAIR
@@ -92,10 +92,8 @@ def casino_summary_incremental_merge(spark: SparkSession, source: str, root: str
     if loads:
         done = read_or_empty(spark, f"{root}/merged_loads", LOADS_SCHEMA).agg(F.max("merge_step")).first()[0] or 0
         merge_casino_loads(spark, casino_kpi, root, loads, done + 1)
-    path = f"{root}/casino_summary"
-    if not table_exists(spark, path):
-        return summarize_casino(casino_kpi.limit(0)).select(*SUMMARY_COLUMNS)
-    return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+    table = read_current(spark, f"{root}/casino_summary")
+    return (summarize_casino(casino_kpi.limit(0)) if table is None else table).select(*SUMMARY_COLUMNS)
 
 
 SNAPSHOT_SCHEMA = T.StructType(

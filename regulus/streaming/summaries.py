@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regulus.functions.dates import calendar_day
 from regulus.functions.money import zero_if_null
-from regulus.operators.upsert import upsert
+from regulus.operators.upsert import read_current, upsert
 from regulus.plans.casino import SUMMARY_COLUMNS, _SUMS as CASINO_SUMS, casino_game_totals
 from regulus.plans.fixed_odds import _SUMS as SPORTS_SUMS, kpi_day_totals
 from regulus.plans.ledger import PAIR
@@ -43,11 +43,19 @@ def read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int
 
 
 def _start(updates: DataFrame, sink, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    def once(batch: DataFrame, batch_id: int) -> None:
+        # A sink reads its batch several times; the stream's state is updated once.
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .queryName(name)
-        .foreachBatch(sink)
+        .foreachBatch(once)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -78,11 +86,9 @@ def casino_summary_stream(
         days = _touched_days(batch)
         if not days:
             return
-        players = upsert(
-            session, f"{root}/casino_players", batch, ["summary_date", "game_name", "profile_id"], "summary_date"
-        )
+        upsert(session, f"{root}/casino_players", batch, ["summary_date", "game_name", "profile_id"], "summary_date")
         touched = batch.select("summary_date", "game_name").distinct()
-        current = players.where(F.col("summary_date").isin(days)).alias("p").join(
+        current = read_current(session, f"{root}/casino_players", days).alias("p").join(
             touched.alias("t"),
             (F.col("p.summary_date") == F.col("t.summary_date"))
             & F.col("p.game_name").eqNullSafe(F.col("t.game_name")),
@@ -114,8 +120,8 @@ def fixed_odds_summary_stream(
         days = _touched_days(batch)
         if not days:
             return
-        players = upsert(session, f"{root}/fixed_odds_players", batch, ["summary_date", "profile_id"], "summary_date")
-        current = players.where(F.col("summary_date").isin(days))
+        upsert(session, f"{root}/fixed_odds_players", batch, ["summary_date", "profile_id"], "summary_date")
+        current = read_current(session, f"{root}/fixed_odds_players", days)
         upsert(session, f"{root}/fixed_odds_summary", kpi_day_totals(current), ["summary_date"], "summary_date")
         _record_changes(session, root, batch_id, days)
 

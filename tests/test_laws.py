@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from regulus.functions.text import _normal_form
+from regulus.operators.upsert import read_current
 from regulus.plans import audits, casino, delivered, fixed_odds, games, ledger, merges, registration
 from regulus.plans.bets import bet_legs_by_day
 from regulus.sources.tables import read_table
@@ -121,7 +122,7 @@ def test_stream_restart_counts_no_row_twice(spark, small_source, tmp_path):
     late.write.parquet(f"{root}/landing/part=2")
     summaries.run_to_end(summaries.ledger_balance_stream(spark, f"{root}/landing", f"{root}/t", f"{root}/ck"))
     summaries.run_to_end(summaries.ledger_balance_stream(spark, f"{root}/landing", f"{root}/t", f"{root}/ck"))
-    got = spark.read.parquet(f"{root}/t/ledger_balances").select("profile_id", "payment_method", "balance")
+    got = read_current(spark, f"{root}/t/ledger_balances").select("profile_id", "payment_method", "balance")
     last = rows.agg(F.max("summary_date")).first()[0]
     expect = ledger.player_balances_as_of(spark, small_source, last).select("profile_id", "payment_method", "balance")
     assert rows_of(got.collect()) == rows_of(expect.collect())
