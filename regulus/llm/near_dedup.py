@@ -8,30 +8,31 @@ as they share members.
 
 1. Documents with equal sets form a class, and its smallest id stands for it.
 2. Registers are banded four by four. Classes that agree in a band share a
-   bucket. In each bucket the class that meets most others is the hub, and
-   all others are compared with the hub only, never all with all.
-3. Classes outside their bucket's largest component are compared with all of
-   the bucket's other components by sketch, block by block. The likeliest partners are
-   tried first; whatever stays apart after that tries all its likely partners.
-4. Each candidate pair's similarity is estimated from the two sketches by
-   maximum likelihood. Pairs that may reach the threshold are confirmed on the
-   full sets, and the confirmed links are joined to components.
+   bucket. Similarity is estimated from two sketches by maximum likelihood,
+   first between each class and the class of its bucket that meets most others,
+   then between the classes that this leaves apart. Classes that may be similar
+   form a cluster.
+3. The texts of a cluster come together once, and the task that has them confirms
+   links on the full sets. It returns only links that connect what wasn't
+   connected yet, so their number grows with the classes, not with the pairs.
+   Large clusters are cut into blocks.
+4. Confirmed links are joined to components, and copies follow their class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType
+from pyspark.sql.types import DoubleType
 
 from regulus.llm.components import connected_components
 from regulus.llm.tables import table
 from regulus.llm.words import Runs, chunks, mixed, repeats
-from regulus.session import shared_folder, ship_package
+from regulus.session import run_folder, shared_folder, ship_package
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
@@ -47,11 +48,10 @@ MARGIN = 0.15
 # Registers that agree between two sets worth estimating. At the threshold it is 96 on average, give or take 5.
 LIKELY = (SIMILAR_PERCENT / 100 - MARGIN) * REGISTERS
 
-# A large bucket is compared in blocks of so many classes a side.
-BLOCK = 2000
-
-# Partners tried for each class in the first pass (most classes need no more) and in the second: all.
-PASSES = (3, None)
+# Classes of a bucket that are compared at once, and classes and set members of a cluster.
+BUCKET_BLOCK = 2000
+CLUSTER_BLOCK = 4000
+CLUSTER_MEMBERS = 1_000_000
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -134,104 +134,128 @@ def estimate(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array
     return pa.array(likelihood_similarity(_sketches(a.to_pylist()), _sketches(b.to_pylist()), *sizes) if len(a) else [], pa.float64())
 
 
-@F.arrow_udf(BooleanType())
-def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether the full sets of two texts reach the threshold."""
-    out = []
-    for first in range(0, len(a), 200):
-        sides = []
-        for side in (a.slice(first, 200), b.slice(first, 200)):
-            row, parts = 0, []
-            for data, bounds in chunks(side):
-                text, hashes = shingles(data, bounds)
-                parts.append((text + row, hashes))
-                row += len(bounds) - 1
-            sides.append([np.concatenate([part[k] for part in parts]) for k in (0, 1)])
-        text, hashes = (np.concatenate([side[k] for side in sides]) for k in (0, 1))
-        _, shared = repeats(text, hashes)
-        n = min(200, len(a) - first)
-        both = np.bincount(text[shared], minlength=n)
-        union = np.bincount(text, minlength=n) - both
-        out.append((100 * both >= SIMILAR_PERCENT * union) & (union > 0))
-    return pa.array(np.concatenate(out) if out else [], pa.bool_())
-
-
-def _partners(most: int | None):
-    """A function that pairs the asking classes of each block with likely ones of other components, the likeliest first.
-
-    Rows come sorted by block. The last block of a batch may go on in the next one, so it waits.
-    """
+def _by_block(link) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Run ``link`` on the rows of whole blocks. Rows come sorted by block; a batch's last block may go on in the next one, so it waits."""
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        block, ids, component, asks = (rows[name].to_numpy() for name in ("block", "id", "component", "asks"))
-        sketch = _sketches(rows["sketch"].to_pylist())
-        low, high = [], []
-        edges = np.flatnonzero(np.diff(block)) + 1
-        for here in np.split(np.arange(len(block)), edges):
-            asking, others = here[asks[here]], here[~asks[here]]
-            # One register after the other for all classes at once: sums of bytes, as there are 128 at most.
-            columns = np.ascontiguousarray(sketch[others].T)
-            for k in asking:
-                agree = (columns == sketch[k][:, None]).view(np.uint8).sum(0, dtype=np.uint8)
-                near = np.flatnonzero((agree >= LIKELY) & (component[others] != component[k]))
-                near = near[np.argsort(-agree[near].astype(int), kind="stable")][:most]
-                low.append(np.minimum(ids[k], ids[others[near]]))
-                high.append(np.maximum(ids[k], ids[others[near]]))
-        columns = [pa.array(np.concatenate(side) if side else [], pa.int64()) for side in (low, high)]
-        return pa.RecordBatch.from_arrays(columns, ["a", "b"])
-
-    def all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        block = rows["block"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+        found = np.array(link(rows, starts), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found.min(axis=1)), pa.array(found.max(axis=1))], ["a", "b"])
+
+    def all_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             if len(batch):
-                rows = pa.Table.from_batches([*waiting, batch])
-                block = rows["block"].to_numpy()
-                complete = int(np.searchsorted(block, block[-1]))
-                if complete:
-                    yield pairs(rows.slice(0, complete))
-                waiting = rows.slice(complete).to_batches()
+                waiting.append(batch)
+                last = batch["block"][-1].as_py()
+                if waiting[0]["block"][0].as_py() != last:
+                    rows = pa.Table.from_batches(waiting)
+                    complete = int(np.searchsorted(rows["block"].to_numpy(), last))
+                    yield links(rows.slice(0, complete))
+                    waiting = rows.slice(complete).to_batches()
         if waiting:
-            yield pairs(pa.Table.from_batches(waiting))
+            yield links(pa.Table.from_batches(waiting))
 
-    return all_pairs
+    return all_links
 
 
-def _across_components(members: DataFrame, components: DataFrame, classes: DataFrame, most: int | None) -> DataFrame:
-    """Likely pairs ``a``, ``b`` that share a bucket but no component yet.
+def _connect(ids: np.ndarray, component: np.ndarray, asks: np.ndarray, sketch: np.ndarray, size: np.ndarray, confirmed) -> Iterator[tuple[int, int]]:
+    """Links between components of one block, as few as connect them.
 
-    One side of such a pair is outside the bucket's largest component, so only
-    those classes ask. Each block of them meets each block of the bucket.
+    Each asking class is compared with those of other components. A pair that
+    may reach the threshold by its sketches counts if ``confirmed(one, others)`` says so.
+    """
+    component, open_ = component.copy(), np.ones(len(ids), bool)
+    for k in np.flatnonzero(asks):
+        open_[k] = False  # whoever asked has met all others
+        others = np.flatnonzero(open_ & (component != component[k]))
+        near = others[(sketch[others] == sketch[k]).sum(axis=1) >= LIKELY]
+        near = near[100 * np.minimum(size[near], size[k]) >= SIMILAR_PERCENT * np.maximum(size[near], size[k])]
+        if len(near):
+            estimates = likelihood_similarity(sketch[near], sketch[k][None, :], size[near].astype(float), np.full(len(near), float(size[k])))
+            near = confirmed(k, near[estimates >= SIMILAR_PERCENT / 100 - MARGIN])
+        for component_near, first in zip(*np.unique(component[near], return_index=True)):
+            yield ids[k], ids[near[first]]
+            component[component == component_near] = component[k]
+
+
+def _link_likely(rows: pa.Table, starts: np.ndarray) -> list[tuple[int, int]]:
+    """Links between classes whose sketches are alike enough."""
+    ids, component, asks, size = (rows[name].to_numpy() for name in ("id", "component", "asks", "n"))
+    sketch, found = _sketches(rows["sketch"].to_pylist()), []
+    for here in map(slice, starts, [*starts[1:], len(ids)]):
+        found += _connect(ids[here], component[here], asks[here], sketch[here], size[here], lambda k, near: near)
+    return found
+
+
+def _link_similar(rows: pa.Table, starts: np.ndarray) -> list[tuple[int, int]]:
+    """Links between classes whose full sets reach the threshold."""
+    ids, component, asks, size = (rows[name].to_numpy() for name in ("id", "component", "asks", "n"))
+    sketch, found = _sketches(rows["sketch"].to_pylist()), []
+    hashes = []
+    for part in rows["text"].chunks:
+        for data, bounds in chunks(part):
+            hashes.append(shingles(data, bounds)[1])
+    # sets lie end to end, in the order of the rows
+    hashes, ends = np.concatenate(hashes), np.cumsum(size)
+    for first, last in zip(starts, [*starts[1:], len(ids)]):
+        begin = ends[first] - size[first]
+        members, codes = np.unique(hashes[begin : ends[last - 1]], return_inverse=True)
+        bounds = np.concatenate([[0], ends[first:last] - begin])
+        held, sizes = np.zeros(len(members), bool), np.diff(bounds)
+
+        def confirmed(k: int, near: np.ndarray) -> np.ndarray:
+            own = codes[bounds[k] : bounds[k + 1]]
+            held[own] = True
+            if 4 * len(near) > len(sizes):  # one pass over the whole block is faster then
+                shared = np.add.reduceat(held[codes], bounds[:-1], dtype=np.int64)[near]
+            else:
+                shared = np.array([np.count_nonzero(held[codes[bounds[j] : bounds[j + 1]]]) for j in near], np.int64)
+            held[own] = False
+            return near[100 * shared >= SIMILAR_PERCENT * (sizes[near] + sizes[k] - shared)]
+
+        here = slice(first, last)
+        found += _connect(ids[here], component[here], asks[here], sketch[here], size[here], confirmed)
+    return found
+
+
+def _links_across(placed: DataFrame, components: DataFrame, weight: Column, link) -> DataFrame:
+    """Links ``a``, ``b`` between classes of one ``group`` that have no component in common yet.
+
+    One side of such a link is outside the group's largest component, so only
+    those classes ask. Groups are cut into blocks of a total ``weight`` of 1 or
+    so, and each block of asking classes meets each block of the group.
     """
-    placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("component"))
-    counts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    buckets = counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
-    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    buckets = buckets.filter(F.col("size") > F.col("main.n")).select(
-        "bucket", F.col("main.component").alias("main"), blocks(F.col("size") - F.col("main.n")).alias("rows"), blocks(F.col("size")).alias("columns")
+    placed = placed.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weight"))
+    groups = parts.groupBy("group").agg(F.max(F.struct("n", "component", "weight")).alias("main"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("parts"))
+    groups = groups.filter("parts > 1").select(
+        "group",
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("weight") - F.col("main.weight") + 1e-9).cast("int").alias("rows"),
+        F.ceil("weight").cast("int").alias("columns"),
     )
-    apart = placed.join(buckets, "bucket").join(classes.select("id", "sketch"), "id")
-    one_of = lambda n: F.pmod(F.xxhash64("id", "bucket"), F.col(n)).cast("int")
-    each_of = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    sides = [
-        side.select("bucket", row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"), "id", "component", "sketch")
-        .select(F.xxhash64("bucket", "row", "column").alias("block"), "id", "component", "asks", "sketch")
-        for side, asks, row, column in (
-            (apart.filter("component != main"), True, one_of("rows"), each_of("columns")),
-            (apart, False, each_of("rows"), one_of("columns")),
-        )
-    ]
-    blocked = sides[0].unionByName(sides[1]).repartition("block").sortWithinPartitions("block")
-    found = blocked.mapInArrow(_partners(most), "a long, b long")
-    return found.distinct().checkpoint()
-
-
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that reach the threshold: first by estimate, then on the full sets."""
+    apart = placed.join(groups, "group")
+    one_of = lambda n: F.array(F.pmod(F.xxhash64("id", "group"), F.col(n)).cast("int"))
+    each_of = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    asks = F.col("component") != F.col("main")
+    # An asking class is in one row of blocks as such, and in one column like any other. Where they cross it comes once.
+    row, column = one_of("rows"), one_of("columns")
+    cells = F.transform(each_of("columns"), lambda c: F.struct(row[0].alias("row"), c.alias("column"), F.lit(True).alias("asks")))
+    others = F.transform(each_of("rows"), lambda r: F.struct(r.alias("row"), column[0].alias("column"), F.lit(False).alias("asks")))
+    others = F.when(asks, F.concat(cells, F.filter(others, lambda cell: cell["row"] != row[0]))).otherwise(others)
+    blocked = apart.select(*placed.columns, F.explode(others).alias("cell")).select(
+        F.xxhash64("group", "cell.row", "cell.column").alias("block"), "cell.asks", *placed.drop("group").columns
+    )
+    return blocked.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_by_block(link), "a long, b long").distinct().checkpoint()
+
+
+def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that may reach the threshold by their sketches."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b"))
-    likely = likely.filter(estimate("sketch_a", "sketch_b", "n_a", "n_b") >= SIMILAR_PERCENT / 100 - MARGIN).select("a", "b").checkpoint()
-    text = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return likely.join(text("a"), "a").join(text("b"), "b").filter(similar("text_a", "text_b")).select("a", "b").checkpoint()
+    return likely.filter(estimate("sketch_a", "sketch_b", "n_a", "n_b") >= SIMILAR_PERCENT / 100 - MARGIN).select("a", "b").checkpoint()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -259,31 +283,40 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = members.join(sizes, "bucket").checkpoint()
     meets = members.groupBy("id").agg(F.sum("size").alias("meets"))
     hubs = members.join(meets, "id").groupBy("bucket").agg(F.max(F.struct("meets", -F.col("id"))).alias("hub"))
-    hubs = hubs.select("bucket", (-F.col("hub.col2")).alias("hub"))
-    spokes = members.join(hubs, "bucket").filter("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    tried = spokes.distinct().checkpoint()
-    links = _confirmed(tried, classes, texts)
-    members = members.filter("size > 2").select("id", "bucket")
-    for most in PASSES:
-        pairs = _across_components(members, connected_components(links), classes, most).join(tried, ["a", "b"], "left_anti")
-        links = links.unionByName(_confirmed(pairs, classes, texts))
-        tried = tried.unionByName(pairs)
-
-    linked = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("class").alias("b"))))
-    return sketched.select("id", "n").join(linked.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "n", F.coalesce("component", "id").alias("component")
-    )
+    spokes = members.join(hubs, "bucket").select("id", (-F.col("hub.col2")).alias("hub")).filter("id != hub")
+    likely = _estimated(spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct(), classes)
+    in_buckets = members.filter("size > 2").join(classes.select("id", "n", "sketch"), "id").select(F.col("bucket").alias("group"), "id", "n", "sketch")
+    likely = likely.unionByName(_links_across(in_buckets, connected_components(likely), F.lit(1 / BUCKET_BLOCK), _link_likely))
+
+    clusters = connected_components(likely).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    folder = run_folder(spark, "near_duplicates")
+    company = classes.select("id", "n", "sketch").join(clusters, "id")
+    texts.join(company, "id").write.parquet(f"{folder}/clusters")
+    company = spark.read.parquet(f"{folder}/clusters")
+    # First every class asks the block it is in, which settles all clusters of one block.
+    weight = F.greatest(F.lit(1 / CLUSTER_BLOCK), F.col("n") / CLUSTER_MEMBERS)
+    blocks = company.groupBy("group").agg(F.ceil(F.sum(weight)).cast("int").alias("blocks")).checkpoint()
+    block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    dealt = company.join(blocks, "group").select(block.alias("block"), F.lit(True).alias("asks"), F.col("id").alias("component"), *company.drop("group").columns)
+    links = dealt.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_by_block(_link_similar), "a long, b long").checkpoint()
+    large = blocks.filter("blocks > 1").select("group")
+    if not large.isEmpty():
+        links = links.unionByName(_links_across(company.join(large, "group", "left_semi"), connected_components(links), weight, _link_similar))
+
+    found = connected_components(links).withColumnRenamed("node", "class")
+    copies = copies.join(found, "class", "left").select("id", F.coalesce("component", "class").alias("component"))
+    return sketched.select("id", "n").join(copies, "id", "left").select("id", "n", F.coalesce("component", "id").alias("component"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without the near copies: the smallest ``doc_id`` of each component stays."""
-    kept = near_duplicates(documents.withColumnRenamed("doc_id", "id")).filter("id = component")
+    kept = near_duplicates(documents.select(F.col("doc_id").alias("id"), "text")).filter("id = component")
     return documents.join(kept.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(documents.columns)
 
 
 def document_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The near-duplicate component of every document, and whether it is the one to keep."""
-    found = near_duplicates(table(spark, source, "documents").withColumnRenamed("doc_id", "id"))
+    found = near_duplicates(table(spark, source, "documents").select(F.col("doc_id").alias("id"), "text"))
     return found.select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
     )
