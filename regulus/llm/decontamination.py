@@ -5,11 +5,12 @@ of a benchmark item. Comparing every window is needless: hash each run of
 five words, slide a frame over six consecutive hashes and keep the smallest in
 each. Two equal windows hold the same six hashes, so they keep the same one,
 at the same place. Joining the kept hashes of documents and items therefore
-finds every shared window. Only documents with such a hit are looked at again:
-their words around it are compared with the item's.
+finds every shared window. Each kept hash of a document brings along the words
+around it, which are compared with the item's right after the join.
 
-Everything here is built-in Spark functions. The join moves one number per
-kept hash, or nothing while the items' hashes are few enough to broadcast.
+Everything here is built-in Spark functions. While the items' hashes are few
+enough to broadcast, only hits are shuffled; beyond that, the kept hashes with
+their words are.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ WINDOW = 10
 GRAM = 5
 FRAME = WINDOW - GRAM + 1
 
-# Item windows and suspected places are broadcast up to this many (about 1 KB each in memory), and shuffled beyond.
+# Windows of items are broadcast up to this many (about 1 KB each in memory), and shuffled beyond.
 BROADCAST_WINDOWS = 50_000
 
 # Words are runs of letters, digits and characters beyond ASCII.
@@ -69,12 +70,13 @@ def let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fingerprints(texts: DataFrame, key: str) -> DataFrame:
+def fingerprints(texts: DataFrame, key: str, around: int = 0) -> DataFrame:
     """The kept hashes of every text, one row each: ``key`` and ``kept``, a hash and its position in one number.
 
-    Words are compared in lower case here, accented letters included. That is
-    faster than touching A to Z alone, and it can only add hits, which are
-    confirmed later.
+    With ``around``, ``words`` holds as many words from FRAME - 1 before the hash
+    on, null where the text has none. Words are hashed in lower case, accented
+    letters included. That is faster than touching A to Z alone, and it can only
+    add hits, which are confirmed later.
     """
 
     def pack(words: Column, i: Column) -> Column:
@@ -82,10 +84,15 @@ def fingerprints(texts: DataFrame, key: str) -> DataFrame:
 
     def kept(words: Column) -> Column:
         packed = _each(F.size(words) - GRAM + 1, lambda i: pack(words, i))
-        return let(packed, lambda packed: _each(F.size(packed) - FRAME + 1, lambda i: F.least(*_run(packed, i, FRAME))))
+        frames = let(packed, lambda packed: _each(F.size(packed) - FRAME + 1, lambda i: F.least(*_run(packed, i, FRAME))))
+        return F.array_distinct(frames)
 
-    found = F.array_distinct(let(pieces_of(F.lower("text")), kept))
-    return texts.select(key, F.explode(found).alias("kept"))
+    def found(pieces: Column) -> Column:
+        hashes = let(F.transform(pieces, F.lower), kept)
+        first = lambda hashed: hashed.bitwiseAND(F.lit(_POSITION)).cast("int") - (FRAME - 1)
+        return F.transform(hashes, lambda hashed: F.struct(hashed.alias("kept"), F.array(*_run(pieces, first(hashed), around)).alias("words")))
+
+    return texts.select(key, F.inline(let(pieces_of(F.col("text")), found)))
 
 
 def _sized(rows: DataFrame, windows: Column) -> DataFrame:
@@ -95,8 +102,8 @@ def _sized(rows: DataFrame, windows: Column) -> DataFrame:
     return F.broadcast(rows) if total <= BROADCAST_WINDOWS else rows
 
 
-def suspects(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Places to look at: ``doc_id``, the document's ``start``, and the ``item_id`` and ``window`` to expect there.
+def occurrences(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents repeat windows of items: ``doc_id``, the first word (``start``), the number of words and the ``item_id``.
 
     Items of fewer than ten words, but not none, are a single window of their
     own length. No frame is sure to cover such a short one, so its occurrences
@@ -106,7 +113,7 @@ def suspects(documents: DataFrame, items: DataFrame) -> DataFrame:
     gram, at = F.col("kept").bitwiseAND(F.lit(~_POSITION)), F.col("kept").bitwiseAND(F.lit(_POSITION)).cast("int")
     items = items.select("item_id", F.array_join(words_of(F.col("text")), " ").alias("text")).filter("text != ''")
     words = F.split("text", " ")
-    theirs = fingerprints(items, "item_id").join(items, "item_id").select("item_id", gram.alias("gram"), at.alias("item_at"), words.alias("words"))
+    theirs = fingerprints(items, "item_id").select("item_id", gram.alias("gram"), at.alias("item_at")).join(items, "item_id").withColumn("words", words)
     # the six windows that hold the hash, with the steps from its place back to theirs
     starts = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(FRAME - 1)), lambda back: F.struct(back.alias("back"), (F.col("item_at") - back).alias("start"))),
@@ -114,24 +121,31 @@ def suspects(documents: DataFrame, items: DataFrame) -> DataFrame:
     )
     windows = F.transform(starts, lambda w: F.struct(w["back"].alias("back"), F.slice("words", w["start"] + 1, WINDOW).alias("window")))
     theirs = _sized(theirs.select("item_id", "gram", windows.alias("windows")), F.size("windows"))
+
+    def stands(window: Column) -> Column:
+        return F.array(*_run(F.col("near"), F.lit(FRAME - 1) - window["back"], WINDOW)) == window["window"]
+
     found = (
-        fingerprints(documents, "doc_id")
-        .select("doc_id", gram.alias("gram"), at.alias("at"))
+        fingerprints(documents, "doc_id", FRAME - 1 + WINDOW)
+        .select("doc_id", gram.alias("gram"), at.alias("at"), "words")
         .join(theirs, "gram")
-        .select("doc_id", "item_id", "at", F.explode("windows").alias("window"))
-        .select("doc_id", (F.col("at") - F.col("window.back")).alias("start"), "item_id", "window.window")
-        .filter("start >= 0")  # a window that would start before the document can't lie in it
+        .withColumn("near", F.transform("words", ascii_lower))
+        .select("doc_id", "item_id", "at", F.explode(F.filter("windows", stands)).alias("window"))
+        .select("doc_id", (F.col("at") - F.col("window.back")).alias("start"), F.lit(WINDOW).alias("size"), "item_id")
     )
     short = items.select("item_id", words.alias("window")).filter(F.size("window") < WINDOW)
     short = short.withColumn("length", F.size("window")).withColumn("gram", F.xxhash64(*_run(F.transform("window", F.lower), F.lit(0), WINDOW)))
     for length in sorted(row.length for row in short.select("length").distinct().collect()):
-        runs = let(
-            pieces_of(F.lower("text")),
-            lambda pieces: _each(F.size(pieces) - length + 1, lambda i: F.xxhash64(*_run(pieces, i, length))),
-        )
+
+        def run(pieces: Column, i: Column) -> Column:
+            words = _run(pieces, i, length)
+            return F.struct(F.xxhash64(*map(F.lower, words)).alias("gram"), F.array(*words).alias("words"))
+
+        runs = let(pieces_of(F.col("text")), lambda pieces: _each(F.size(pieces) - length + 1, lambda i: run(pieces, i)))
         of_length = _sized(short.filter(F.col("length") == length), F.lit(1))
-        every = documents.select("doc_id", F.posexplode(runs).alias("start", "gram"))
-        found = found.unionByName(every.join(of_length, "gram").select("doc_id", "start", "item_id", "window"))
+        every = documents.select("doc_id", F.posexplode(runs).alias("start", "run")).select("doc_id", "start", "run.*")
+        same = every.join(of_length, "gram").filter(F.transform("words", ascii_lower) == F.col("window"))
+        found = found.unionByName(same.select("doc_id", "start", F.lit(length).alias("size"), "item_id"))
     return found
 
 
@@ -142,36 +156,25 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     items without words are never found. Documents need unique ids.
     """
     shared_folder(documents.sparkSession)
-    per_document = suspects(documents, items).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("start", "window", F.col("item_id").cast("string").alias("item")))).alias("suspects")
+    hits = occurrences(documents, items).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.struct("start", "size"))).alias("hits"),
+        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
     )
-    pieces = F.col("pieces")
-
-    def occurs(suspect: Column) -> Column:
-        there = F.slice(pieces, suspect["start"] + 1, F.size(suspect["window"]))
-        return F.transform(there, ascii_lower) == suspect["window"]
-
-    looked_at = documents.join(_sized(per_document, F.size("suspects")), "doc_id", "left").select(
-        "doc_id", pieces_of(F.col("text")).alias("pieces"), "suspects"
-    )
-    confirmed = looked_at.select("doc_id", n_words(pieces).cast("bigint").alias("n_words"), F.filter("suspects", occurs).alias("hits"))
     covered = F.aggregate(
         "hits",
         F.struct(F.lit(0).alias("words"), F.lit(0).alias("upto")),
         lambda sofar, hit: let(
-            hit["start"] + F.size(hit["window"]),
+            hit["start"] + hit["size"],
             lambda end: F.struct(
                 (sofar["words"] + F.greatest(F.lit(0), end - F.greatest(hit["start"], sofar["upto"]))).alias("words"),
                 F.greatest(end, sofar["upto"]).alias("upto"),
             ),
         ),
     )
-    none = F.array().cast("array<string>")
-    return confirmed.select(
-        "doc_id",
-        "n_words",
-        F.coalesce(covered["words"], F.lit(0)).cast("bigint").alias("n_hit"),
-        F.coalesce(F.sort_array(F.array_distinct(F.transform("hits", lambda hit: hit["item"]))), none).alias("items"),
+    hits = hits.select("doc_id", covered["words"].cast("bigint").alias("n_hit"), "items")
+    counted = documents.select("doc_id", let(pieces_of(F.col("text")), n_words).cast("bigint").alias("n_words"))
+    return counted.join(hits, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 
 
