@@ -70,11 +70,28 @@ def let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fingerprints(texts: DataFrame, key: str, around: int = 0) -> DataFrame:
+# Slots that hashes fall into, one byte each, to pass over most hashes that no item has.
+_SLOTS = 1 << 18
+
+
+def _slot(hashed: Column) -> Column:
+    return F.shiftright(hashed, _POSITION_BITS).bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
+
+
+def _taken_slots(hashes: DataFrame) -> bytes:
+    """A byte per slot: 1 where one of these hashes falls."""
+    taken = bytearray(_SLOTS)
+    for row in hashes.select(_slot(F.col("gram")).alias("slot")).distinct().collect():
+        taken[row.slot] = 1
+    return bytes(taken)
+
+
+def fingerprints(texts: DataFrame, key: str, around: int = 0, slots: bytes | None = None) -> DataFrame:
     """The kept hashes of every text, one row each: ``key`` and ``kept``, a hash and its position in one number.
 
-    With ``around``, ``words`` holds as many words from FRAME - 1 before the hash
-    on, null where the text has none. Words are hashed in lower case, accented
+    With ``slots``, only hashes that fall into a taken slot are returned. With
+    ``around``, ``words`` holds as many words from FRAME - 1 before the hash on,
+    null where the text has none. Words are hashed in lower case, accented
     letters included. That is faster than touching A to Z alone, and it can only
     add hits, which are confirmed later.
     """
@@ -87,12 +104,18 @@ def fingerprints(texts: DataFrame, key: str, around: int = 0) -> DataFrame:
         frames = let(packed, lambda packed: _each(F.size(packed) - FRAME + 1, lambda i: F.least(*_run(packed, i, FRAME))))
         return F.array_distinct(frames)
 
-    def found(pieces: Column) -> Column:
-        hashes = let(F.transform(pieces, F.lower), kept)
-        first = lambda hashed: hashed.bitwiseAND(F.lit(_POSITION)).cast("int") - (FRAME - 1)
-        return F.transform(hashes, lambda hashed: F.struct(hashed.alias("kept"), F.array(*_run(pieces, first(hashed), around)).alias("words")))
+    hashes = let(pieces_of(F.lower("text")), kept)
+    if slots is not None:
+        taken = F.lit(slots)
+        hashes = F.filter(hashes, lambda hashed: F.substring(taken, _slot(hashed) + 1, F.lit(1)) == F.lit(b"\x01"))
+    first = lambda hashed: hashed.bitwiseAND(F.lit(_POSITION)).cast("int") - (FRAME - 1)
+
+    def with_words(hashes: Column) -> Column:
+        near = lambda pieces: F.transform(hashes, lambda h: F.struct(h.alias("kept"), F.array(*_run(pieces, first(h), around)).alias("words")))
+        # most texts have no hash left, and needn't be split again
+        return F.when(F.size(hashes) > 0, let(pieces_of(F.col("text")), near))
 
-    return texts.select(key, F.inline(let(pieces_of(F.col("text")), found)))
+    return texts.select(key, F.inline(let(hashes, with_words)))
 
 
 def _sized(rows: DataFrame, windows: Column) -> DataFrame:
@@ -126,7 +149,7 @@ def occurrences(documents: DataFrame, items: DataFrame) -> DataFrame:
         return F.array(*_run(F.col("near"), F.lit(FRAME - 1) - window["back"], WINDOW)) == window["window"]
 
     found = (
-        fingerprints(documents, "doc_id", FRAME - 1 + WINDOW)
+        fingerprints(documents, "doc_id", FRAME - 1 + WINDOW, _taken_slots(theirs))
         .select("doc_id", gram.alias("gram"), at.alias("at"), "words")
         .join(theirs, "gram")
         .withColumn("near", F.transform("words", ascii_lower))
