@@ -7,10 +7,10 @@ at most 64 ** 4 (16.8 million) n-grams however large the corpus is. So the
 model can be broadcast: 12 bytes per n-gram seen, sorted by code, 200 MB at the
 very most and under 1 MB on ordinary text.
 
-Spark counts the n-grams of every document that looks like running text; pages
-of symbols or capitals would teach the model their own ways. All documents are
-then scored. Each language has a band around its own median. A document above
-it reads like noise, and one below it like a machine repeating itself.
+Spark counts the n-grams of every document and then scores them all. Each
+language has a band around its own median, as wide as its documents differ, and
+wider for short ones, whose perplexity varies more by chance. A document above
+the band reads like noise, and one below it like a machine repeating itself.
 """
 
 from __future__ import annotations
@@ -30,12 +30,13 @@ from regulus.session import shared_folder, ship_package
 ORDER = 4
 SYMBOLS = 64
 
-# The band, in natural logarithms of perplexity on both sides of the language's median.
-BAND = 0.6
+# The band reaches so many interquartile ranges beyond the quartiles of its language, and at least so far
+# (in natural logarithms of perplexity).
+FENCE = 2.0
+LEAST_FENCE = 0.05
 
-# Running text, which the model learns from, has at most these shares of its bytes.
-MOST_MARKS = 0.01
-MOST_CAPITALS = 0.10
+# A document of so many words differs from the median by chance about as much as by its own style.
+CHANCE_WORDS = 200
 
 MIN_WORDS = 10
 MOST_REPEATED_PERCENT = 20
@@ -73,14 +74,11 @@ def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts of a partition's running text. Memory holds each n-gram once."""
+    """N-gram counts of a partition's texts. Memory holds each n-gram once."""
     codes, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for batch in batches:
         for data, bounds in chunks(batch.column(0)):
-            length = np.maximum(np.diff(bounds), 1)
-            capitals = (data >= 65) & (data <= 90)
-            running = (per_text(_MARKS[data], bounds) <= MOST_MARKS * length) & (per_text(capitals, bounds) <= MOST_CAPITALS * length)
-            new, n = np.unique(grams(data, bounds)[np.repeat(running, np.diff(bounds))], return_counts=True)
+            new, n = np.unique(grams(data, bounds), return_counts=True)
             both, where = np.unique(np.concatenate([codes, new]), return_inverse=True)
             codes, counts = both, np.bincount(where, np.concatenate([counts, n]), len(both)).astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts)], ["gram", "n"])
@@ -171,10 +169,18 @@ def measured(data: np.ndarray, bounds: np.ndarray, logs: np.ndarray) -> list[np.
     ]
 
 
+def _strayed() -> Column:
+    """How far a document is from its language's median, with what short texts stray by chance taken off."""
+    return (F.col("surprise") - F.col("middle")) / F.sqrt(1 + CHANCE_WORDS / F.greatest("n_words", F.lit(1)))
+
+
 def bands(scored: DataFrame) -> DataFrame:
-    """The lowest and highest surprise allowed per ``lang`` (null is a language of its own)."""
-    middle = F.percentile_approx("surprise", 0.5, 10_000)
-    return scored.filter(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg((middle - BAND).alias("low"), (middle + BAND).alias("high"))
+    """Per ``lang`` (null is a language of its own), its ``middle`` surprise and how far documents may stray, ``low`` and ``high``."""
+    judged = scored.filter(F.col("n_words") >= MIN_WORDS).select(F.struct("lang").alias("of"), "surprise", "n_words")
+    middle = judged.groupBy("of").agg(F.percentile_approx("surprise", 0.5, 10_000).alias("middle"))
+    quartiles = judged.join(middle, "of").groupBy("of", "middle").agg(F.percentile_approx(_strayed(), [0.25, 0.75], 10_000).alias("q"))
+    fence = F.greatest(FENCE * (F.col("q")[1] - F.col("q")[0]), F.lit(LEAST_FENCE))
+    return quartiles.select("of.lang", "middle", (F.col("q")[0] - fence).alias("low"), (F.col("q")[1] + fence).alias("high"))
 
 
 def base_failed() -> Column:
@@ -185,12 +191,12 @@ def base_failed() -> Column:
 def judge(scored: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept``. A language without a band (no text of ten words) rejects by the base rules alone."""
     limits = limits.withColumnRenamed("lang", "_lang")
-    inside = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
+    inside = F.coalesce(_strayed().between(F.col("low"), F.col("high")), F.lit(True))
     return (
         scored.join(limits, scored["lang"].eqNullSafe(limits["_lang"]), "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & inside)
-        .drop("_lang", "low", "high")
+        .drop("_lang", "middle", "low", "high")
     )
 
 
