@@ -72,7 +72,7 @@ def format_turns(turns: Iterable[tuple[str | None, list[dict]]]) -> tuple[str, l
     """The transcript, the character ranges to learn from, and the attachments (kind, reference, tokens)."""
     flattener, pieces, learnt, length = Flattener(), [], [], 0
     for role, parts in turns:
-        head = f"<|turn {escape(role or '').replace('|>', '|\\>')}|>"
+        head = f"<|turn {escape(role or '').replace('|', '|\\')}|>"
         body = "".join(flattener.visit(part) for part in parts)
         if role == LEARNT_ROLE:
             learnt.append((length + len(head), length + len(head) + len(body)))
@@ -84,7 +84,7 @@ def format_turns(turns: Iterable[tuple[str | None, list[dict]]]) -> tuple[str, l
 def read_turns(transcript: str) -> Iterator[tuple[str, str]]:
     """Role and text of every turn, as they were before formatting; placeholders stay in the text."""
     for head, body in _TURN.findall(transcript):
-        yield unescape(head.replace("|\\>", "|>")), unescape(body)
+        yield unescape(head.replace("|\\", "|")), unescape(body)
 
 
 _FORMATTED = "conv_id long, transcript string, learnt array<struct<first:long,last:long>>, attachments array<struct<kind:string,ref:string,tokens:long>>"

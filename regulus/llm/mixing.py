@@ -170,9 +170,9 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """Every document as many times as the mix takes it, with its own columns; ids must be unique."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     plan = mix(documents.select(F.col("doc_id").alias("id"), "source", words.alias("size"))).filter("copies > 0")
-    taken = plan.select(F.col("id").alias("doc_id"), F.col("copies").alias("_copies"))
-    repeated = documents.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(documents.columns)
+    whole = documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("document"))
+    repeated = whole.join(plan.select("id", "copies"), "id").select("document", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("document.*")
 
 
 def document_mix(spark: SparkSession, source: str) -> DataFrame:

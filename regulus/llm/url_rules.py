@@ -1,9 +1,10 @@
 """Judging web addresses by listed rules, and by association rules where no listed rule fits.
 
 Labelled addresses are cut into tokens: the parts of the host, the folders of
-the path and the names of the query's fields. FP-growth finds the token
-combinations that are frequent among them together with a label. Those that
-come with "block" nearly always become rules. To apply them, rules are indexed
+the path and the names of the query's fields. Tokens that come with "block"
+nearly always are rules by themselves. Among the rest, FP-growth finds
+combinations that do so only together. Tokens that always occur in the same
+addresses count as one there, so that long addresses don't multiply. To apply rules, rules are indexed
 by their rarest token. An address looks up its tokens there, and a rule fits if
 the address has all the others as well.
 """
@@ -31,7 +32,8 @@ LISTED = (
 #: Parts of host names that mark an address as unwanted when no list says otherwise.
 UNWANTED = ("ads", "adult", "bets", "casino", "pills", "spam")
 
-MIN_SUPPORT = 0.001
+# Blocked addresses that a rule must have been seen in.
+MIN_PAGES = 5
 MIN_CONFIDENCE = 0.9
 BLOCK = "=block"
 
@@ -66,23 +68,42 @@ def tokens_of(url: Column, host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(hosts, paths, fields)), lambda token: ~token.endswith(":"))
 
 
-def block_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token sets (``needs``) that mean "block"; input columns ``tokens`` and ``blocked``. A null label is ignored."""
-    known = labelled.filter(F.col("blocked").isNotNull())
-    items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCK))).otherwise(F.col("tokens"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(known.select(items.alias("items")))
+def block_rules(labelled: DataFrame, pages: int = MIN_PAGES, confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Token sets (``needs``) that mean "block", each under its rarest ``token``; input columns ``tokens`` and ``blocked``.
+
+    A null label is ignored. Repeated addresses count every time.
+    """
+    known = labelled.filter(F.col("blocked").isNotNull()).select("tokens", "blocked")
+    address = F.xxhash64(F.array_sort("tokens"))
+    seen = known.select(F.explode("tokens").alias("token"), "blocked", address.alias("address")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("n_blocked"), F.sum(F.shiftright("address", 24).cast("decimal(20,0)")).alias("where")
+    )
+    seen = seen.filter(F.col("n_blocked") >= pages).checkpoint()
+    alone = F.col("n_blocked") >= confidence * F.col("n")
+    single = seen.filter(alone).select(F.array("token").alias("needs"), "token")
+
+    # tokens with the same addresses are one item, named after the smallest
+    items = seen.filter(~alone).groupBy("n", "n_blocked", "where").agg(F.min("token").alias("token"))
+    tagged = known.select(F.monotonically_increasing_id().alias("page"), "tokens", "blocked").checkpoint()
+    held = tagged.select("page", "blocked", F.explode("tokens").alias("token")).join(items.select("token", "n"), "token")
+    baskets = held.groupBy("page", "blocked").agg(F.collect_set("token").alias("items")).filter(F.size("items") > 1)
+    baskets = baskets.select(F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCK))).otherwise(F.col("items")).alias("items")).checkpoint()
+    total = baskets.count()
+    if not total:
+        return single
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, pages / total), minConfidence=confidence).fit(baskets)
     found = model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCK))).select(F.col("antecedent").alias("needs"))
-    # the rarest token of each rule is its entry in the index
-    frequency = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    entry = found.select("needs", F.explode("needs").alias("token")).join(frequency, "token")
-    return entry.groupBy("needs").agg(F.min(F.struct("freq", "token"))["token"].alias("token"))
+    entry = found.select("needs", F.explode("needs").alias("token")).join(items.select("token", "n"), "token")
+    return single.unionByName(entry.groupBy("needs").agg(F.min(F.struct("n", "token"))["token"].alias("token")))
 
 
-def judge(pages: DataFrame) -> DataFrame:
+def judge(pages: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages with ``page_id`` and ``url``.
 
-    The listed rules decide first. They also label the addresses they cover,
-    as do unwanted words in a host name; all other addresses count as allowed.
+    The listed rules decide first. ``labelled`` holds addresses (``url``) known to
+    be ``blocked`` or not, from which further rules are mined. Without it, the
+    pages' own addresses serve: listed rules and unwanted words in a host name
+    label them, and all others count as allowed.
     A null address has no tokens and is allowed.
     """
     shared_folder(pages.sparkSession)
@@ -91,7 +112,11 @@ def judge(pages: DataFrame) -> DataFrame:
     parts = parts.withColumn("listed", listed_rule(F.col("host"), F.col("path"))).withColumn("tokens", tokens_of(url, F.col("host"), F.col("path")))
     unwanted = F.arrays_overlap("tokens", F.array(*[F.lit(f"host:{word}") for word in UNWANTED]))
     parts = parts.withColumn("blocked", unwanted | F.coalesce(F.col("listed.verdict") == "block", F.lit(False))).checkpoint()
-    rules = block_rules(parts)
+    if labelled is None:
+        labelled = parts
+    else:
+        labelled = labelled.select("blocked", tokens_of(url, host_of(url), path_of(url)).alias("tokens"))
+    rules = block_rules(labelled)
     open_parts = parts.filter(F.col("listed").isNull())
     met = open_parts.select("page_id", "tokens", F.explode("tokens").alias("token")).join(rules, "token")
     blocked = met.filter(F.size(F.array_except("needs", "tokens")) == 0).select("page_id").distinct().withColumn("mined", F.lit(True))
