@@ -131,12 +131,9 @@ def consistency(casino_kpi: DataFrame, sportsbook_kpi: DataFrame) -> DataFrame:
         "total_to", "free_to", "cancelled_to", "total_payout", "withheld_tax",
         "cash_to", "cash_payout", "total_bonus_to", "bonus_payout", "ggr",
     )
-    split_break = (
-        all_set("total_to", "cash_to", "total_bonus_to")
-        & (F.col("total_to") != F.col("cash_to") + F.col("total_bonus_to"))
-    ) | (
-        all_set("total_payout", "cash_payout", "bonus_payout")
-        & (F.col("total_payout") != F.col("cash_payout") + F.col("bonus_payout"))
+    split_break = all_set("cash_to", "total_bonus_to", "cash_payout", "bonus_payout") & (
+        (F.col("total_to") != F.col("cash_to") + F.col("total_bonus_to"))
+        | (F.col("total_payout") != F.col("cash_payout") + F.col("bonus_payout"))
     )
     sports = _with_day("sportsbook_kpi", sportsbook_kpi).groupBy(
         F.col("_day").alias("summary_date")
@@ -223,10 +220,11 @@ def normalized_game_summary_between(casino_kpi: DataFrame, first, last) -> DataF
     per_player = casino_player_totals(keyed.withColumn("game_name", F.col("normal_form")))
     summary = casino_game_totals(per_player).withColumnRenamed("game_name", "normal_form")
     spellings = (
-        keyed.groupBy("summary_date", "normal_form")
+        keyed.groupBy(F.col("summary_date").alias("_day"), F.col("normal_form").alias("_form"))
         .agg(F.count_distinct("spellings_of").alias("spellings"))
     )
-    return summary.join(spellings, ["summary_date", "normal_form"], "left").select(
+    same = (F.col("summary_date") == F.col("_day")) & F.col("normal_form").eqNullSafe(F.col("_form"))
+    return summary.join(spellings, same, "left").select(
         "summary_date", "normal_form", "spellings", *[c for c in summary.columns if c not in ("summary_date", "normal_form")]
     )
 

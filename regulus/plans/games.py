@@ -58,19 +58,19 @@ def monthly_totals(casino_kpi: DataFrame) -> DataFrame:
     rows = casino_kpi.where(F.col("summary_date").isNotNull()).withColumn(
         "month", F.trunc("summary_date", "month")
     )
-    out = rows.rollup("month", "game_name").agg(
-        F.grouping_id().alias("_gid"),
+    totals = [
         F.count_distinct("profile_id").alias("players"),
         F.sum("total_bet_amt").cast(MONEY_SUM).alias("stake_amt"),
         F.sum("total_payout").cast(MONEY_SUM).alias("base_win_amt"),
         F.sum("withheld_tax_amt").cast(MONEY_SUM).alias("tax_amt"),
         F.sum("ggr").cast(MONEY_SUM).alias("revenue_amt"),
-    )
-    level = F.when(F.col("_gid") == 0, "game").when(F.col("_gid") == 1, "month").otherwise("all")
-    return out.select(
-        level.alias("level"), "month", "game_name", "players",
-        "stake_amt", "base_win_amt", "tax_amt", "revenue_amt",
-    )
+    ]
+    level = F.when(F.grouping("game_name") == 0, "game").otherwise("month")
+    per_month = rows.groupingSets([["month", "game_name"], ["month"]], "month", "game_name").agg(level.alias("level"), *totals)
+    # Without grouping keys, an empty table has a grand total too.
+    none = {"level": F.lit("all"), "month": F.lit(None).cast("date"), "game_name": F.lit(None).cast("string")}
+    columns = ["level", "month", "game_name", "players", "stake_amt", "base_win_amt", "tax_amt", "revenue_amt"]
+    return per_month.select(columns).unionByName(rows.agg(*totals).withColumns(none).select(columns))
 
 
 def monthly_game_totals(spark: SparkSession, source: str) -> DataFrame:

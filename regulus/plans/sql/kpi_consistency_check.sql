@@ -11,10 +11,9 @@ UNION ALL
 SELECT 'sportsbook_kpi', CAST(summary_date AS DATE), count(*),
        count(*) FILTER (WHERE ggr IS NOT NULL AND total_to IS NOT NULL AND total_payout IS NOT NULL
                         AND cancelled_to IS NOT NULL AND ggr <> total_to - total_payout - cancelled_to),
-       count(*) FILTER (WHERE (total_to IS NOT NULL AND cash_to IS NOT NULL AND total_bonus_to IS NOT NULL
-                               AND total_to <> cash_to + total_bonus_to)
-                           OR (total_payout IS NOT NULL AND cash_payout IS NOT NULL AND bonus_payout IS NOT NULL
-                               AND total_payout <> cash_payout + bonus_payout)),
+       count(*) FILTER (WHERE cash_to IS NOT NULL AND total_bonus_to IS NOT NULL
+                        AND cash_payout IS NOT NULL AND bonus_payout IS NOT NULL
+                        AND (total_to <> cash_to + total_bonus_to OR total_payout <> cash_payout + bonus_payout)),
        count(*) FILTER (WHERE total_to IS NULL OR free_to IS NULL OR cancelled_to IS NULL OR total_payout IS NULL
                         OR withheld_tax IS NULL OR cash_to IS NULL OR cash_payout IS NULL
                         OR total_bonus_to IS NULL OR bonus_payout IS NULL OR ggr IS NULL)
