@@ -32,7 +32,7 @@ from pyspark.sql.types import DoubleType
 from regulus.llm.components import connected_components
 from regulus.llm.tables import table
 from regulus.llm.words import Runs, chunks, mixed, repeats
-from regulus.session import run_folder, shared_folder, ship_package
+from regulus.session import run_folder, session_conf, shared_folder, ship_package
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
@@ -53,6 +53,8 @@ BUCKET_BLOCK = 2000
 CLUSTER_BLOCK = 4000
 CLUSTER_MEMBERS = 1_000_000
 
+BATCH_ROWS = "2000"
+
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -264,10 +266,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Ids must be unique and not null. Documents without words, or with a null
     text, have an empty set and stand alone. Equal texts always share a component.
     """
-    spark = documents.sparkSession
+    # Whole texts go to Python, so a batch holds fewer rows than usual. Every such step ends in here.
+    with session_conf(documents.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS):
+        return _near_duplicates(documents.sparkSession, documents.select("id", "text"))
+
+
+def _near_duplicates(spark: SparkSession, texts: DataFrame) -> DataFrame:
     shared_folder(spark)
     ship_package(spark)
-    texts = documents.select("id", "text")
     sketched = texts.mapInArrow(_sketch, "id long, n long, same1 long, same2 long, sketch binary").checkpoint()
     filled = sketched.filter("n > 0")
     same = ["same1", "same2", "n"]

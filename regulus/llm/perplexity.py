@@ -29,6 +29,8 @@ from regulus.session import shared_folder, ship_package
 
 ORDER = 4
 SYMBOLS = 64
+# Logarithms are kept as whole thousandths, which halves the expanded model.
+SCALE = 1000
 
 # The band reaches so many interquartile ranges beyond the quartiles of its language, and at least so far
 # (in natural logarithms of perplexity).
@@ -93,23 +95,27 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 
 
 def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The natural logarithm of every n-gram's probability given its first symbols, by code.
+    """Every n-gram's probability given its first symbols, by code: its natural logarithm times SCALE, as 16-bit integers.
 
     Lower orders count how many different symbols come before an n-gram, not how often it occurs.
     """
     levels = [(codes, counts)]
     for order in range(ORDER - 1, 0, -1):
         levels.append(np.unique(levels[-1][0] % SYMBOLS**order, return_counts=True))
-    below = np.full(1, 1 / SYMBOLS)
+    below = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for order, (codes, counts) in enumerate(reversed(levels), 1):
         off = _discounts(counts)[np.minimum(counts, 3)]
         total = np.bincount(codes // SYMBOLS, counts, SYMBOLS ** (order - 1))
         spared = np.bincount(codes // SYMBOLS, off, SYMBOLS ** (order - 1))
-        weight = np.where(total > 0, spared / np.maximum(total, 1), 1.0).astype(np.float32)
-        lower = np.tile(below.reshape(-1, SYMBOLS if order > 1 else 1).astype(np.float32), (SYMBOLS if order > 1 else 1, 1))
-        below = (weight[:, None] * lower * np.ones(SYMBOLS if order == 1 else 1, np.float32)).reshape(-1)
+        if order > 1:
+            below = np.tile(below.reshape(-1, SYMBOLS), (SYMBOLS, 1)).reshape(-1)
+        # in place: at the highest order the table has 64 MB
+        rows = below.reshape(-1, SYMBOLS)
+        rows *= np.where(total > 0, spared / np.maximum(total, 1), 1.0).astype(np.float32)[:, None]
         below[codes] += ((counts - off) / total[codes // SYMBOLS]).astype(np.float32)
-    return np.log(np.maximum(below, 1e-12))
+    np.log(np.maximum(below, 1e-12, out=below), out=below)
+    below *= SCALE
+    return np.rint(below, out=below).astype(np.int16)
 
 
 def train(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -157,15 +163,13 @@ def measured(data: np.ndarray, bounds: np.ndarray, logs: np.ndarray) -> list[np.
     np.add.at(cover, at[twice], 1)
     np.add.at(cover, at[twice] + REPEAT_WINDOW, -1)
     covered = np.cumsum(cover)[: len(words.starts)] > 0
-    sums = np.zeros(len(data) + 1)
-    np.cumsum(logs[grams(data, bounds)], out=sums[1:])
     return [
         np.diff(words.first),
         per_text(in_words & (data & 0xC0 != 0x80), bounds),
         per_text(_MARKS[data], bounds),
         np.bincount(lines.text[wordy][again], minlength=len(bounds) - 1),
         per_text(covered, words.first),
-        -np.diff(sums[bounds]) / np.maximum(np.diff(bounds), 1),
+        -per_text(logs[grams(data, bounds)], bounds) / (SCALE * np.maximum(np.diff(bounds), 1)),
     ]
 
 

@@ -183,7 +183,7 @@ def test_text_counts_match_brute_force(rows, documents):
 
 def test_model_probabilities_sum_to_one():
     codes, counts = np.unique(np.random.default_rng(0).integers(0, 64**4, 5000), return_counts=True)
-    sums = np.exp(perplexity.log_probabilities(codes, counts)).reshape(-1, 64).sum(1)
+    sums = np.exp(perplexity.log_probabilities(codes, counts) / perplexity.SCALE).reshape(-1, 64).sum(1)
     assert np.allclose(sums, 1, atol=1e-3)
 
 
