@@ -164,6 +164,15 @@ def test_edited_passages_are_found(spark):
     assert found[0] >= 297 and found[1] >= 285 and found[2] >= 195
 
 
+def test_chance_matches_do_not_hide_a_passage(spark):
+    words = [f"x{i}" for i in range(60)]
+    # Earlier texts hold every run of seven words of the passage, each among other words.
+    texts = [(k, " ".join([f"a{k}x{i}" for i in range(20)] + words[k : k + 7] + [f"b{k}x{i}" for i in range(20)])) for k in range(54)]
+    texts += [(k, " ".join([f"c{k}x{i}" for i in range(30)] + words)) for k in (100, 101)]
+    found = fuzzy_passages.shared_passages(spark.createDataFrame(texts, "id long, text string")).collect()
+    assert [(row.id, row.other, row.first_word, row.end_word) for row in found] == [(101, 100, 30, 90)]
+
+
 def test_best_chain_rises_in_both_texts():
     line = [(k, k + 100) for k in range(0, 60, 6)]
     assert fuzzy_passages.chain(line + [(30, 5), (31, 900)])[0] == line
