@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from regulus.config import CASINO, ReportSettings
 from regulus.functions.hashing import report_ids
 from regulus.functions.xml import render_record
-from regulus.functions.xmlparse import parse_header, set_root_attribute
+from regulus.functions.xmlparse import edit_root, parse_header
 
 D = dt.date(2024, 1, 15)
 SCHEMA = "report_date date, game_name string, stake_amt decimal(28,2)"
@@ -60,14 +60,14 @@ def test_parse_header_and_rewrite_seq_number():
     head = parse_header(old)
     assert head["parses"] and head["record_count"] == 2 and head["attributes"]["operatiorId"] == "op"
     assert not parse_header(old[:-10])["parses"]
-    rewritten = set_root_attribute(old, "seqNumber", "003")
+    rewritten = edit_root(old, values={"seqNumber": "003"})[0].encode()
     again = parse_header(rewritten)
     assert again["attributes"]["seqNumber"] == "003"
     assert {k: v for k, v in again["attributes"].items() if k != "seqNumber"} == {
         k: v for k, v in head["attributes"].items() if k != "seqNumber"
     }
     assert rewritten.replace(b'seqNumber="003"', b'seqNumber="1"') == old
-    added = parse_header(set_root_attribute(old.replace(b' seqNumber="1"', b""), "seqNumber", "007"))
+    added = parse_header(edit_root(old.replace(b' seqNumber="1"', b""), values={"seqNumber": "007"})[0].encode())
     assert added["attributes"]["seqNumber"] == "007"
 
 
