@@ -46,7 +46,7 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
-]
+]
 
 CONTAINED = 0.95
 

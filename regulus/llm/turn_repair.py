@@ -16,7 +16,6 @@ orders them.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections import deque
 from collections.abc import Iterator
 

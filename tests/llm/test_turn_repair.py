@@ -3,7 +3,6 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
 from itertools import product
 
 import pytest
