@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from regulus.functions.xmlparse import parse_header
+from regulus.functions.xmlparse import file_header, parse_header
+from regulus.operators.files import join_pieces, write_pieces
 from regulus.plans import delivered
+from regulus.session import session_conf, ship_package
 from regulus.sources.tables import read_table
 
 from helpers import rows_of
@@ -53,3 +56,33 @@ def test_serials_skip_gaps_and_pass_999(spark, small_source):
         digits = r.file_name.rsplit("_", 2)[1]
         assert int(digits) == r.next_serial and len(digits) >= 3
     assert any(r.next_serial == 1001 and "_1001_" in r.file_name for r in rows)
+
+
+def test_documents_are_written_and_joined_from_pieces(spark, tmp_path):
+    # Made-up documents; with two rows to a batch, they start and end within batches and span several.
+    sizes = {"a.xml": 5, "b.xml": 1, "ü.xml": 4}
+    rows = [(f"{tmp_path}/{name}", k, f"<ü{k}/>\n") for name, size in sizes.items() for k in range(1, size + 1)]
+    pieces = spark.createDataFrame(rows, "path string, records long, content string").coalesce(1).sortWithinPartitions("path", "records")
+    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        written = {r.path: (r.records, r.bytes) for r in write_pieces(pieces).collect()}
+        joined = {r.path: r.content for r in join_pieces(pieces).collect()}
+        again = write_pieces(pieces).count()
+        with pytest.raises(Exception, match="exists with other content"):
+            write_pieces(pieces.where("records != 2")).collect()
+    assert again == len(sizes) and sorted(os.listdir(tmp_path)) == sorted(sizes)
+    for name, size in sizes.items():
+        text = "".join(f"<ü{k}/>\n" for k in range(1, size + 1))
+        path = f"{tmp_path}/{name}"
+        assert joined[path] == text and open(path, encoding="utf-8").read() == text
+        assert written[path] == (size, len(text.encode()))
+
+
+def test_header_is_read_from_the_file(spark, tmp_path):
+    # A made-up report and a truncated one.
+    for name, text in (("whole.xml", '<r seqNumber="007"><a/><b/></r>'), ("cut.xml", '<r seqNumber="008"><a/>')):
+        (tmp_path / name).write_text(text)
+    ship_package(spark)
+    files = spark.createDataFrame([(f"file:{tmp_path}/{name}",) for name in ("whole.xml", "cut.xml")], "path string")
+    whole, cut = [r.h for r in files.select(file_header("path").alias("h")).collect()]
+    assert whole.parses and whole.record_count == 2 and whole.attributes == {"seqNumber": "007"}
+    assert not cut.parses and cut.attributes is None
