@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from regulus.operators.parts import greedy_parts, size_bounded_parts
+from regulus.operators.parts import greedy_parts, jump_twice, size_bounded_parts
 
 
 def records(spark, sizes, envelope, groups=("a",)):
@@ -76,3 +76,10 @@ def test_numbering_keeps_every_row_across_many_groups(spark):
         for r in members:
             assert r.size_before == running
             running += r.bytes
+
+
+def test_jumps_past_the_end_are_dropped(spark):
+    jumps = spark.createDataFrame([("a", k, k + 3) for k in range(1, 8)], "grp string, node long, target long")
+    twice = sorted((r.node, r.target) for r in jump_twice(jumps, ["grp"]).collect())
+    assert twice == [(k, k + 6) for k in range(1, 5)]
+    assert jump_twice(jump_twice(jumps, ["grp"]), ["grp"]).count() == 0
