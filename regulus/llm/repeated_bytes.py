@@ -35,8 +35,10 @@ LENGTH = 200
 GRAM = 64
 FRAME = LENGTH - GRAM + 1
 
-# Strings that are compared at once in a task, about. Marks that may have more are spread over many tasks.
+# Marks that may have more strings than this are spread over many tasks.
 COMPARED = 4_000_000
+# Marks with fewer are compared together, once a task holds so many strings. Each takes about a hundred bytes meanwhile.
+HELD = 1_000_000
 
 
 def marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,7 +152,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield ranges(some["id"].to_numpy()[piece], low, low + LENGTH, hashes)
         batch = batch.filter(pc.invert(batch.column(4)))
         mark = batch.column(0).to_numpy(False)
-        if held and strings > COMPARED:
+        if held and strings > HELD:
             # what belongs to the last mark held must stay together with it
             same = int(np.searchsorted(mark, held[-1].column(0)[-1].as_py(), "right"))
             held.append(batch.slice(0, same))
