@@ -79,17 +79,26 @@ def upsert(
     keys: list[str],
     partition_col: str | None = None,
     combine: list[Column] | None = None,
+    batch: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Replace rows of the table at ``path`` whose ``keys`` appear in ``updates``; add the rest.
 
     With ``combine``, old and new rows of a key become one row of these
     aggregates instead. Keys compare null-safely (a null key is a key like any
     other). ``partition_col`` is a date or a number; its values name the parts.
-    Returns the table as it is after the merge.
+    ``batch``, the id of a stream and the number of its batch, makes sums safe to
+    repeat: a batch that the table has already changes nothing, and a stream that
+    starts anew starts the table anew. Returns the table as it is after the merge.
     """
     shared_folder(spark)
     columns = updates.columns
     number, version = _newest(path)
+    last = version.get("batch")
+    if batch and last:
+        if last[0] != batch[0]:
+            version = version | {"parts": {}}
+        elif batch[1] <= last[1]:
+            return _read_parts(spark, path, version, list(version["parts"]))
     buckets = version["buckets"] or BUCKETS
     if partition_col is not None:
         part = F.coalesce(F.col(partition_col).cast("string"), F.lit("none"))
@@ -114,6 +123,7 @@ def upsert(
         "schema": merged.drop(PART).schema.jsonValue(),
         "buckets": buckets,
         "parts": version["parts"] | {name: f"{data}/{PART}={name}" for name in touched},
+        "batch": batch or last,
     }
     write_bytes(f"{path}/_versions/{number + 1:08d}.json", json.dumps(version).encode())
     return _read_parts(spark, path, version, list(version["parts"]))

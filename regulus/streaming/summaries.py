@@ -1,24 +1,25 @@
 """Streaming summaries over arriving source rows, late rows included.
 
-Each stream reads newly landed Parquet files of a source table. A stateful
-aggregation keeps per-key totals in Spark's checkpointed state store, at the
-finest grain the summary needs: (day, game, player) for casino and (day,
-player) for the sportsbook, so distinct player counts stay exact (a distinct
-count cannot be kept incrementally at day level). No watermark is set, so no
-row is dropped for lateness: a late row updates its day.
-
-Every micro-batch hands the updated keys (absolute values, not deltas) to a
-``foreachBatch`` sink that upserts them into a Parquet table and, for the
-summaries, recomputes the touched days from that table and upserts those
-rows into the summary table. Absolute values make a replayed batch a no-op,
-and the checkpoint makes a restarted query continue where it stopped,
-counting no row twice. The days each batch changed are recorded so their
-reports can be reissued.
+Each stream reads newly landed Parquet files of a source table and merges every
+micro-batch into tables under ``root``:
+
+- sums, per day (and game) or per player and payment method. Each table names
+  the last batch it holds, in the same step that makes the batch visible;
+- the players of each day (and game), because distinct counts cannot be summed.
+  Adding a player twice changes nothing.
+
+The summary rows of the touched days are then computed from both. So a replayed
+batch is a no-op, and the checkpoint makes a restarted query continue where it
+stopped, counting no row twice. No row is dropped for lateness: a late row
+updates its day. The days each batch changed are recorded so their reports can
+be reissued.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import Future
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,28 +43,44 @@ def read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int
     )
 
 
-def _start(updates: DataFrame, sink, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    def once(batch: DataFrame, batch_id: int) -> None:
-        # A sink reads its batch several times; the stream's state is updated once.
-        batch.persist()
-        try:
-            sink(batch, batch_id)
-        finally:
-            batch.unpersist()
-
+def _start(rows: DataFrame, sink, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    """Hand every micro-batch to ``sink``, with the stream's id (the same after a restart) and the batch's number."""
+    stream: Future[str] = Future()
     writer = (
-        updates.writeStream.outputMode("update")
+        rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .queryName(name)
-        .foreachBatch(once)
+        .foreachBatch(lambda batch, number: sink(batch, (stream.result(), number)))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    query = writer.start()
+    stream.set_result(query.id)
+    return query
+
 
+def _summed(sums: DataFrame, names: list[str]) -> list[Column]:
+    """Sums of sums, in the types they have."""
+    return [F.sum(name).cast(sums.schema[name].dataType).alias(name) for name in names]
 
-def _touched_days(updates: DataFrame) -> list:
+
+def _merge_days(batch: DataFrame, number: tuple[str, int], root: str, name: str, keys: list[str], sums, played: list[Column], totals) -> None:
+    """Merge a batch into the players and sums per ``keys``, then recompute the summary rows of its days."""
+    spark = batch.sparkSession
+    added = batch.groupBy(*keys).agg(*[F.sum(src).alias(measure) for measure, src in sums]).persist()
     # One value per calendar day touched by the batch: bounded by the calendar.
-    return [r[0] for r in updates.select("summary_date").distinct().collect()]
+    days = [r[0] for r in added.select("summary_date").distinct().collect()]
+    if days:
+        players = batch.groupBy(*keys, "profile_id").agg(*played)
+        flags = [F.max(flag).alias(flag) for flag in players.columns[len(keys) + 1 :]]
+        upsert(spark, f"{root}/{name}_players", players, [*keys, "profile_id"], "summary_date", flags)
+        upsert(spark, f"{root}/{name}_sums", added, keys, "summary_date", _summed(added, [measure for measure, _ in sums]), number)
+        # Rows of players have no sums, and rows of sums no player, so together they total as players with sums do.
+        both = read_current(spark, f"{root}/{name}_players", days).unionByName(
+            read_current(spark, f"{root}/{name}_sums", days), allowMissingColumns=True
+        )
+        upsert(spark, f"{root}/{name}_summary", totals(both), keys, "summary_date")
+        _record_changes(spark, root, number[1], days)
+    added.unpersist()
 
 
 def _record_changes(spark: SparkSession, root: str, batch_id: int, days: list) -> None:
@@ -72,99 +89,67 @@ def _record_changes(spark: SparkSession, root: str, batch_id: int, days: list) -
 
 
 def casino_summary_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keep ``<root>/casino_summary`` (per day and game) current from casino rows landing."""
-    rows = read_landing(spark, landing, CASINO_KPI).where(F.col("summary_date").isNotNull())
-    per_player = rows.groupBy("summary_date", "game_name", "profile_id").agg(
-        F.max(F.col("free_bet_qty") > 0).alias("_free"),
-        *[F.sum(src).alias(name) for name, src in CASINO_SUMS],
-    )
+    rows = read_landing(spark, landing, CASINO_KPI, files_per_batch).where(F.col("summary_date").isNotNull())
+    rows = rows.select("summary_date", "game_name", "profile_id", "free_bet_qty", *[src for _, src in CASINO_SUMS])
+    free = F.max(F.col("free_bet_qty") > 0).alias("_free")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        days = _touched_days(batch)
-        if not days:
-            return
-        upsert(session, f"{root}/casino_players", batch, ["summary_date", "game_name", "profile_id"], "summary_date")
-        touched = batch.select("summary_date", "game_name").distinct()
-        current = read_current(session, f"{root}/casino_players", days).alias("p").join(
-            touched.alias("t"),
-            (F.col("p.summary_date") == F.col("t.summary_date"))
-            & F.col("p.game_name").eqNullSafe(F.col("t.game_name")),
-            "left_semi",
-        )
-        upsert(
-            session,
-            f"{root}/casino_summary",
-            casino_game_totals(current).select(*SUMMARY_COLUMNS),
-            ["summary_date", "game_name"],
-            "summary_date",
-        )
-        _record_changes(session, root, batch_id, days)
+    def sink(batch: DataFrame, number: tuple[str, int]) -> None:
+        _merge_days(batch, number, root, "casino", ["summary_date", "game_name"], CASINO_SUMS, [free], casino_game_totals)
 
-    return _start(per_player, sink, checkpoint, "casino_summary", available_now)
+    return _start(rows, sink, checkpoint, "casino_summary", available_now)
 
 
 def fixed_odds_summary_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keep ``<root>/fixed_odds_summary`` (per day) current from sportsbook rows landing."""
-    rows = read_landing(spark, landing, SPORTSBOOK_KPI).where(F.col("summary_date").isNotNull())
-    per_player = rows.withColumn("summary_date", calendar_day("summary_date")).groupBy(
-        "summary_date", "profile_id"
-    ).agg(*[F.sum(src).alias(name) for name, src in SPORTS_SUMS])
+    rows = read_landing(spark, landing, SPORTSBOOK_KPI, files_per_batch).where(F.col("summary_date").isNotNull())
+    rows = rows.select(calendar_day("summary_date").alias("summary_date"), "profile_id", *[src for _, src in SPORTS_SUMS])
+    played = F.lit(True).alias("_played")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        days = _touched_days(batch)
-        if not days:
-            return
-        upsert(session, f"{root}/fixed_odds_players", batch, ["summary_date", "profile_id"], "summary_date")
-        current = read_current(session, f"{root}/fixed_odds_players", days)
-        upsert(session, f"{root}/fixed_odds_summary", kpi_day_totals(current), ["summary_date"], "summary_date")
-        _record_changes(session, root, batch_id, days)
+    def sink(batch: DataFrame, number: tuple[str, int]) -> None:
+        _merge_days(batch, number, root, "fixed_odds", ["summary_date"], SPORTS_SUMS, [played], kpi_day_totals)
 
-    return _start(per_player, sink, checkpoint, "fixed_odds_summary", available_now)
+    return _start(rows, sink, checkpoint, "fixed_odds_summary", available_now)
 
 
 def ledger_balance_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keep ``<root>/ledger_balances`` (per player and method) current from cashier rows landing."""
-    rows = read_landing(spark, landing, CASHIER).where(F.col("summary_date").isNotNull())
-    per_pair = rows.groupBy(*PAIR).agg(
-        F.sum(zero_if_null("deposit_amt")).alias("deposits"),
-        F.sum(zero_if_null("withdrawal_amt")).alias("withdrawals"),
-        F.max("summary_date").alias("last_date"),
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            *PAIR,
-            F.col("deposits").cast(MONEY_SUM).alias("deposits"),
-            F.col("withdrawals").cast(MONEY_SUM).alias("withdrawals"),
-            (F.col("deposits") - F.col("withdrawals")).cast(BALANCE).alias("balance"),
-            "last_date",
+    rows = read_landing(spark, landing, CASHIER, files_per_batch).where(F.col("summary_date").isNotNull())
+    rows = rows.select(*PAIR, "deposit_amt", "withdrawal_amt", "summary_date")
+
+    def sink(batch: DataFrame, number: tuple[str, int]) -> None:
+        sums = batch.groupBy(*PAIR).agg(
+            F.sum(zero_if_null("deposit_amt")).cast(MONEY_SUM).alias("deposits"),
+            F.sum(zero_if_null("withdrawal_amt")).cast(MONEY_SUM).alias("withdrawals"),
+            F.max("summary_date").alias("last_date"),
+        )
+        added = sums.select(
+            *PAIR, "deposits", "withdrawals", (F.col("deposits") - F.col("withdrawals")).cast(BALANCE).alias("balance"), "last_date"
         )
-        upsert(batch.sparkSession, f"{root}/ledger_balances", out, PAIR)
+        merged = [*_summed(added, ["deposits", "withdrawals", "balance"]), F.max("last_date").alias("last_date")]
+        upsert(batch.sparkSession, f"{root}/ledger_balances", added, PAIR, combine=merged, batch=number)
 
-    return _start(per_pair, sink, checkpoint, "ledger_balances", available_now)
+    return _start(rows, sink, checkpoint, "ledger_balances", available_now)
 
 
 def registration_stream(
-    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keep ``<root>/registrations`` (players per registration day) current."""
-    rows = read_landing(spark, landing, PLAYER_DIM).where(F.col("registration_date").isNotNull())
-    per_day = rows.groupBy(calendar_day("registration_date").alias("registration_day")).agg(
-        F.count(F.lit(1)).alias("players")
-    )
+    rows = read_landing(spark, landing, PLAYER_DIM, files_per_batch).where(F.col("registration_date").isNotNull())
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, f"{root}/registrations", batch, ["registration_day"])
+    def sink(batch: DataFrame, number: tuple[str, int]) -> None:
+        added = batch.groupBy(calendar_day("registration_date").alias("registration_day")).agg(F.count(F.lit(1)).alias("players"))
+        merged = _summed(added, ["players"])
+        upsert(batch.sparkSession, f"{root}/registrations", added, ["registration_day"], combine=merged, batch=number)
 
-    return _start(per_day, sink, checkpoint, "registrations", available_now)
+    return _start(rows.select("registration_date"), sink, checkpoint, "registrations", available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:
