@@ -33,6 +33,19 @@ def test_rows_are_replaced_by_key(spark, scratch, partition):
         assert sorted(row.value for row in tables.read_current(spark, path, [day]).collect()) == ["B", "d"]
 
 
+def test_a_repeated_batch_is_summed_once(spark, scratch):
+    path = f"{scratch}/t"
+
+    def totals(stream, number, amount):
+        rows = spark.createDataFrame([(1, amount)], "id long, amount long")
+        merged = tables.upsert(spark, path, rows, ["id"], combine=[F.sum("amount").alias("amount")], batch=(stream, number))
+        return [row.amount for row in merged.collect()]
+
+    assert [totals("a", 0, 5), totals("a", 0, 5), totals("a", 1, 2), totals("a", 0, 5)] == [[5], [5], [7], [7]]
+    # Another stream reads everything from the start.
+    assert totals("b", 0, 3) == [3]
+
+
 def test_a_stopped_writer_leaves_the_table_readable(spark, scratch, monkeypatch):
     path = f"{scratch}/t"
     tables.upsert(spark, path, frame(spark, ("2024-01-01", 1, "a")), ["id"])
