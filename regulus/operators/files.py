@@ -10,9 +10,10 @@ pyarrow's file systems).
 
 from __future__ import annotations
 
-import io
+import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -20,12 +21,16 @@ from operator import itemgetter
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regulus.session import ship_package
+from regulus.session import run_folder, ship_package
 
 # Fixed member time stamp, so the same parts always give the same archive bytes.
-ZIP_TIME = (1980, 1, 1, 0, 0, 0)
+# In a zip file's terms: the time, midnight, and the day, 1 January 1980.
+ZIP_TIME = (0, 33)
+# From here on in an archive, places take eight bytes.
+FAR = (1 << 31) - 1
 CHUNK = 1 << 20
 
 
@@ -193,54 +198,82 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     return _from_pieces(pieces, lambda path, contents: b"".join(contents).decode("utf-8"), T.StructField("content", T.StringType()))
 
 
-class _Sink(io.RawIOBase):
-    """A write-only, non-seekable stream, so archives come out the same on every file system."""
-
-    def __init__(self, out):
-        self._out = out
-
-    def writable(self) -> bool:
-        return True
-
-    def write(self, b) -> int:
-        self._out.write(bytes(b))
-        return len(b)
+def deflate(path: str, target: str) -> tuple[int, int, int]:
+    """Compress the file at ``path`` into ``target``; returns its checksum and its bytes before and after."""
+    (source, inside), (filesystem, local) = _filesystem(path), _filesystem(target)
+    filesystem.create_dir(_parent(local), recursive=True)
+    packer, crc, size, packed = zlib.compressobj(6, zlib.DEFLATED, -zlib.MAX_WBITS), 0, 0, 0
+    with source.open_input_stream(inside) as f, filesystem.open_output_stream(local) as out:
+        while chunk := f.read(CHUNK):
+            crc, size = zlib.crc32(chunk, crc), size + len(chunk)
+            packed += out.write(packer.compress(chunk))
+        packed += out.write(packer.flush())
+    return crc, size, packed
 
 
-def write_zip(archive: str, members: list[tuple[str, str]]) -> int:
-    """Deflate ``(name, path)`` members, in the given order, into ``archive``; returns its bytes."""
+def write_zip(archive: str, members: list[tuple[str, str, int, int, int]]) -> int:
+    """Put compressed files, each with its name, path and what :func:`deflate` returned, into ``archive``; returns its bytes."""
     filesystem, local = _filesystem(archive)
     filesystem.create_dir(_parent(local), recursive=True)
-    tmp = f"{local}.{uuid.uuid4().hex}.tmp"
+    tmp, at, directory = f"{local}.{uuid.uuid4().hex}.tmp", 0, b""
     with filesystem.open_output_stream(tmp) as out:
-        with zipfile.ZipFile(_Sink(out), "w", compression=zipfile.ZIP_DEFLATED, compresslevel=6) as zf:
-            for name, path in members:
-                info = zipfile.ZipInfo(name, date_time=ZIP_TIME)
-                info.compress_type = zipfile.ZIP_DEFLATED
-                info.external_attr = 0o644 << 16
-                src_fs, src = _filesystem(path)
-                with src_fs.open_input_stream(src) as f, zf.open(info, "w") as dst:
-                    while chunk := f.read(CHUNK):
-                        dst.write(chunk)
+        for name, path, crc, size, packed in members:
+            text = name.encode("utf-8")
+            # Sizes follow the data (8); names are UTF-8 (2048).
+            common = 8 | (0 if name.isascii() else 2048), zipfile.ZIP_DEFLATED, *ZIP_TIME
+            head = struct.pack("<4s5H3L2H", b"PK\3\4", 20, *common, 0, 0, 0, len(text), 0) + text
+            out.write(head)
+            with open_bytes(path) as f:
+                while chunk := f.read(CHUNK):
+                    out.write(chunk)
+            out.write(struct.pack("<4s3L", b"PK\7\x08", crc, packed, size))
+            far = at > FAR
+            version, extra = (45, struct.pack("<2HQ", 1, 8, at)) if far else (20, b"")
+            directory += struct.pack(
+                "<4s2B5H3L5H2L", b"PK\1\2", version, 3, version, *common, crc, packed, size,
+                len(text), len(extra), 0, 0, 0, 0o644 << 16, 0xFFFFFFFF if far else at,
+            ) + text + extra
+            at += len(head) + packed + 16
+        out.write(directory)
+        count, length = len(members), len(directory)
+        if count > 0xFFFF or at > FAR:
+            out.write(struct.pack("<4sQ2H2L4Q", b"PK\6\6", 44, 45, 45, 0, 0, count, count, length, at))
+            out.write(struct.pack("<4sLQL", b"PK\6\7", 0, at + length, 1))
+        few = min(count, 0xFFFF)
+        out.write(struct.pack("<4s4H2LH", b"PK\5\6", 0, 0, few, few, length, min(at, 0xFFFFFFFF), 0))
     _replace_atomically(filesystem, tmp, local)
     return filesystem.get_file_info(local).size
 
 
 def write_archives(rows: DataFrame) -> DataFrame:
-    """Rows of (archive, member_names, member_paths) become zip files; returns (archive, size)."""
+    """Rows of (archive, member_names, member_paths) become zip files; returns (archive, size).
+
+    Members are compressed side by side, into a folder of this run, so the task that
+    writes an archive only copies bytes.
+    """
+    spark = rows.sparkSession
+    folder = run_folder(spark, "deflated")
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for archive, at, name, path in batch.itertuples(index=False):
+                packed = f"{folder}/{uuid.uuid4().hex}"
+                yield pd.DataFrame([(archive, at, name, packed, *deflate(path, packed))], columns=fields)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes = [
-                write_zip(archive, list(zip(list(names), list(paths))))
-                for archive, names, paths in zip(batch["archive"], batch["member_names"], batch["member_paths"])
-            ]
+            sizes = [write_zip(archive, [tuple(m.values())[1:] for m in members]) for archive, members in zip(batch["archive"], batch["members"])]
             yield pd.DataFrame({"archive": batch["archive"], "size": pd.Series(sizes, dtype="int64")})
 
-    ship_package(rows.sparkSession)
-    return rows.select("archive", "member_names", "member_paths").mapInPandas(
-        write, "archive string, size long"
-    )
+    ship_package(spark)
+    fields = ["archive", "at", "name", "path", "crc", "bytes", "packed"]
+    members = rows.select("archive", F.posexplode(F.arrays_zip(F.col("member_names").alias("name"), F.col("member_paths").alias("path"))))
+    members = members.select("archive", F.col("pos").alias("at"), "col.name", "col.path")
+    # By number, so that small rows with much work behind them aren't put together in one task.
+    members = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    packed = members.mapInPandas(pack, "archive string, at int, name string, path string, crc long, bytes long, packed long")
+    whole = packed.groupBy("archive").agg(F.array_sort(F.collect_list(F.struct(*fields[1:]))).alias("members"))
+    return whole.mapInPandas(write, "archive string, size long")
 
 
 def make_folder(path: str) -> None:

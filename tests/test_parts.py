@@ -1,10 +1,12 @@
 """Part assignment under a byte cap: laws, the fixed example, and the greedy writer by brute force."""
 
 import random
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from regulus.operators import files
 from regulus.operators.parts import greedy_parts, jump_twice, size_bounded_parts
 
 
@@ -83,3 +85,17 @@ def test_jumps_past_the_end_are_dropped(spark):
     twice = sorted((r.node, r.target) for r in jump_twice(jumps, ["grp"]).collect())
     assert twice == [(k, k + 6) for k in range(1, 5)]
     assert jump_twice(jump_twice(jumps, ["grp"]), ["grp"]).count() == 0
+
+
+@pytest.mark.parametrize("far", [(1 << 31) - 1, 10])
+def test_archives_of_compressed_files_are_plain_zip_files(tmp_path, monkeypatch, far):
+    monkeypatch.setattr(files, "FAR", far)
+    texts = {"a.xml": b"<a/>" * 900_000, "b.xml": b"", "é.xml": bytes(range(256)) * 9}
+    members = []
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text)
+        members.append((name, f"{tmp_path}/{name}.packed", *files.deflate(f"{tmp_path}/{name}", f"{tmp_path}/{name}.packed")))
+    assert files.write_zip(f"{tmp_path}/all.zip", members) == (tmp_path / "all.zip").stat().st_size
+    with zipfile.ZipFile(tmp_path / "all.zip") as archive:
+        assert archive.testzip() is None
+        assert {name: archive.read(name) for name in archive.namelist()} == texts
