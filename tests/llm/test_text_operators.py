@@ -173,6 +173,26 @@ def test_chance_matches_do_not_hide_a_passage(spark):
     assert [(row.id, row.other, row.first_word, row.end_word) for row in found] == [(101, 100, 30, 90)]
 
 
+def test_shorter_runs_in_earlier_texts_do_not_hide_a_passage(spark):
+    words = [f"x{i}" for i in range(60)]
+    # Earlier texts hold every run of 24 words of the passage, one too few for a passage, each among other words.
+    texts = [(k, " ".join([f"a{k}x{i}" for i in range(20)] + words[k : k + 24] + [f"b{k}x{i}" for i in range(20)])) for k in range(37)]
+    texts += [(k, " ".join([f"c{k}x{i}" for i in range(30)] + words)) for k in (100, 101)]
+    found = fuzzy_passages.shared_passages(spark.createDataFrame(texts, "id long, text string")).collect()
+    assert [(row.id, row.other, row.first_word, row.end_word) for row in found] == [(101, 100, 30, 90)]
+
+
+def test_any_28_words_in_common_link_two_texts(spark):
+    # Earlier texts hold every run of 24 words here too.
+    texts = []
+    for k in range(100):
+        words = [f"p{k}x{i}" for i in range(28)]
+        texts += [(10 * k + i, " ".join([f"a{k}x{i}x{n}" for n in range(20)] + words[i : i + 24] + [f"b{k}x{i}x{n}" for n in range(20)])) for i in range(5)]
+        texts += [(10 * k + i, " ".join([f"a{k}x{i}x{n}" for n in range(20)] + words + [f"b{k}x{i}x{n}" for n in range(20)])) for i in (5, 6)]
+    found = fuzzy_passages.shared_passages(spark.createDataFrame(texts, "id long, text string")).collect()
+    assert {(row.id, row.other) for row in found} == {(10 * k + 6, 10 * k + 5) for k in range(100)}
+
+
 def test_best_chain_rises_in_both_texts():
     line = [(k, k + 100) for k in range(0, 60, 6)]
     assert fuzzy_passages.chain(line + [(30, 5), (31, 900)])[0] == line
