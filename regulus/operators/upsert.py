@@ -7,6 +7,9 @@ every part. Readers take the newest version file, which appears whole or not at
 all. So a writer that stops part-way leaves the table as it was, and one that
 runs beside another fails instead of undoing the other's work.
 
+Running totals need no such rewriting: what each batch adds becomes a part of its own,
+and readers total the parts by key.
+
 Data folders of earlier versions stay until the table's owner removes them.
 """
 
@@ -26,6 +29,8 @@ from regulus.session import shared_folder
 PART = "_part"
 #: Parts of a table without a partition column. The number is fixed when the table is first written.
 BUCKETS = 16
+#: Batches that a table of running totals keeps apart. The next one is merged with them into one part.
+BATCHES = 16
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -52,7 +57,15 @@ def _newest(path: str) -> tuple[int, dict]:
 def _read_parts(spark: SparkSession, path: str, version: dict, parts: list[str]) -> DataFrame:
     schema = T.StructType.fromJson(version["schema"])
     folders = [f"{path}/{version['parts'][part]}" for part in parts if part in version["parts"]]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return _totalled(rows, version["totals"]) if version.get("totals") and len(folders) > 1 else rows
+
+
+def _totalled(rows: DataFrame, totals: dict[str, str]) -> DataFrame:
+    """One row per key, in the types the columns have. The columns without a total are the key."""
+    keys = [name for name in rows.columns if name not in totals]
+    found = [F.expr(f"{how}(`{name}`)").cast(rows.schema[name].dataType).alias(name) for name, how in totals.items()]
+    return rows.groupBy(*keys).agg(*found).select(*rows.columns)
 
 
 def read_current(spark: SparkSession, path: str, partitions: list | None = None) -> DataFrame | None:
@@ -127,3 +140,25 @@ def upsert(
     }
     write_bytes(f"{path}/_versions/{number + 1:08d}.json", json.dumps(version).encode())
     return _read_parts(spark, path, version, list(version["parts"]))
+
+
+def add_totals(spark: SparkSession, path: str, added: DataFrame, totals: dict[str, str], batch: tuple[str, int]) -> None:
+    """Add a batch's rows to the table of running totals at ``path``.
+
+    ``totals`` names the aggregate of each column that is one (``sum``, ``max``); the
+    others are the key, which ``added`` has once at most. A batch costs what it adds,
+    however large the table is. ``batch`` is as in :func:`upsert`.
+    """
+    number, version = _newest(path)
+    last, parts = version.get("batch"), version["parts"]
+    if last and last[0] != batch[0]:
+        parts = {}
+    elif last and batch[1] <= last[1]:
+        return
+    if len(parts) >= BATCHES:
+        added = _totalled(_read_parts(spark, path, version | {"totals": None}, list(parts)).unionByName(added), totals)
+        parts = {}
+    data = f"_data/{uuid.uuid4().hex}"
+    added.write.parquet(f"{path}/{data}")
+    version = {"schema": added.schema.jsonValue(), "buckets": None, "parts": parts | {str(batch[1]): data}, "totals": totals, "batch": batch}
+    write_bytes(f"{path}/_versions/{number + 1:08d}.json", json.dumps(version).encode())

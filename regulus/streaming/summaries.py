@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regulus.functions.dates import calendar_day
 from regulus.functions.money import zero_if_null
-from regulus.operators.upsert import read_current, upsert
+from regulus.operators.upsert import add_totals, read_current, upsert
 from regulus.plans.casino import SUMMARY_COLUMNS, _SUMS as CASINO_SUMS, casino_game_totals
 from regulus.plans.fixed_odds import _SUMS as SPORTS_SUMS, kpi_day_totals
 from regulus.plans.ledger import PAIR
@@ -132,8 +132,8 @@ def ledger_balance_stream(
         added = sums.select(
             *PAIR, "deposits", "withdrawals", (F.col("deposits") - F.col("withdrawals")).cast(BALANCE).alias("balance"), "last_date"
         )
-        merged = [*_summed(added, ["deposits", "withdrawals", "balance"]), F.max("last_date").alias("last_date")]
-        upsert(batch.sparkSession, f"{root}/ledger_balances", added, PAIR, combine=merged, batch=number)
+        totals = {"deposits": "sum", "withdrawals": "sum", "balance": "sum", "last_date": "max"}
+        add_totals(batch.sparkSession, f"{root}/ledger_balances", added, totals, number)
 
     return _start(rows, sink, checkpoint, "ledger_balances", available_now)
 

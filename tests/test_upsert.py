@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,26 @@ def test_player_sets_take_in_late_rows(spark, small_source, scratch):
     whole = player_sets.rolling_game_players(spark, small_source, "2023-12-01", "2024-01-05", f"{scratch}/whole")
     again = player_sets.rolling_game_players(spark, small_source, "2023-12-01", "2024-01-05", f"{scratch}/whole")
     assert rows_of(in_parts.collect()) == rows_of(whole.collect()) == rows_of(again.collect()) != []
+
+
+def test_running_totals_cost_what_a_batch_adds(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES", 3)
+    path, totals, sizes = f"{scratch}/t", {"amount": "sum", "last": "max"}, []
+
+    def add(stream, number, *rows):
+        tables.add_totals(spark, path, spark.createDataFrame(list(rows), "id long, amount decimal(28,2), last long"), totals, (stream, number))
+        _, version = tables._newest(path)
+        sizes.append(spark.read.parquet(f"{path}/{list(version['parts'].values())[-1]}").count())
+        return sorted(((r.id or 0, int(r.amount), r.last) for r in tables.read_current(spark, path).collect()))
+
+    many = [(k, Decimal(1), 1) for k in range(1, 101)]
+    assert add("a", 0, *many, (None, Decimal(5), 1))[:2] == [(0, 5, 1), (1, 1, 1)]
+    assert add("a", 1, (None, Decimal(2), 7), (1, Decimal(2), 0))[:2] == [(0, 7, 7), (1, 3, 1)]
+    # A batch that comes again is counted once.
+    assert add("a", 1, (None, Decimal(2), 7), (1, Decimal(2), 0))[:2] == [(0, 7, 7), (1, 3, 1)]
+    add("a", 2, (2, Decimal(1), 1))
+    found = add("a", 3, (2, Decimal(1), 1))
+    assert found[:3] == [(0, 7, 7), (1, 3, 1), (2, 3, 1)] and len(found) == 101
+    assert sizes == [101, 2, 2, 1, 101]
+    # A stream that starts anew starts the table anew.
+    assert add("b", 0, (1, Decimal(4), 2)) == [(1, 4, 2)]
